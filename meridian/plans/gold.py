@@ -7,7 +7,9 @@ folder, so the keys a fact looks up are the keys the dimension shows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.text import prefer_source
@@ -80,12 +82,14 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         "product_key", *PRODUCT_DIM_COLUMNS)
 
 
-def fact_sales(sales: DataFrame, dim_products_df: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, dim_products_df: DataFrame, dim_customers_df: DataFrame,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Every cleansed sales line with both surrogate keys looked up.
 
     A sale links to the product's current version whatever its order date; a
     failed lookup leaves the key NULL. Only two columns of each dimension are
-    read, so the dimension scans are pruned to them.
+    read, so the dimension scans are pruned to them. ``keep`` names extra
+    sales columns carried through after the fact columns.
     """
     p = dim_products_df.select(F.col("product_number").alias("_pn"), "product_key")
     c = dim_customers_df.select(F.col("customer_id").alias("_cid"), "customer_key")
@@ -100,7 +104,26 @@ def fact_sales(sales: DataFrame, dim_products_df: DataFrame, dim_customers_df: D
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"))
+        F.col("sls_price").alias("price"),
+        *keep)
+
+
+def customer_dimension(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """The customer dimension built from the raw extracts in ``root``."""
+    from meridian.plans.model import Warehouse
+    return Warehouse.from_root(spark, root, *([as_of] if as_of else [])).dim_customers
+
+
+def product_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension built from the raw extracts in ``root``."""
+    from meridian.plans.model import Warehouse
+    return Warehouse.from_root(spark, root).dim_products
+
+
+def sales_fact(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """The sales fact built from the raw extracts in ``root``."""
+    from meridian.plans.model import Warehouse
+    return Warehouse.from_root(spark, root, *([as_of] if as_of else [])).fact_sales
 
 
 # Reference SQL (DuckDB dialect): the silver tables and the star schema as

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions import (
@@ -33,6 +33,7 @@ from meridian.functions import (
 from meridian.operators.dedup import dedup_latest
 from meridian.operators.history import next_start_minus_one
 from meridian.settings import DEFAULT_AS_OF
+from meridian.sources.raw import read_source
 
 CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_first_name", "cst_last_name",
                     "cst_marital_status", "cst_gndr", "cst_create_date"]
@@ -147,6 +148,38 @@ def silver_categories(df: DataFrame, loaded_at: datetime | None = None) -> DataF
         load_time_column(loaded_at))
 
 
+# --- the silver tables as queries over the raw extracts in ``root`` ----------
+
+def cleansed_customers(spark: SparkSession, root: str) -> DataFrame:
+    """silver_customers over the raw CRM customers."""
+    return silver_customers(read_source(spark, root, "crm_cust_info"))
+
+
+def cleansed_products(spark: SparkSession, root: str) -> DataFrame:
+    """silver_products over the raw CRM product versions."""
+    return silver_products(read_source(spark, root, "crm_prd_info"))
+
+
+def cleansed_sales(spark: SparkSession, root: str) -> DataFrame:
+    """silver_sales over the raw CRM sales lines."""
+    return silver_sales(read_source(spark, root, "crm_sales_details"))
+
+
+def cleansed_demographics(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """silver_demographics over the raw ERP demographics."""
+    return silver_demographics(read_source(spark, root, "erp_cust_az12"), as_of)
+
+
+def cleansed_locations(spark: SparkSession, root: str) -> DataFrame:
+    """silver_locations over the raw ERP locations."""
+    return silver_locations(read_source(spark, root, "erp_loc_a101"))
+
+
+def cleansed_categories(spark: SparkSession, root: str) -> DataFrame:
+    """silver_categories over the raw ERP category lookup."""
+    return silver_categories(read_source(spark, root, "erp_px_cat_g1v2"))
+
+
 # Reference SQL (DuckDB dialect) for the silver transforms over the raw
 # tables, used by the tests to check the DataFrame code independently.
 # Text is trimmed of U+0020 only: trim(x, ' '), rtrim(x, ' '). Reports use the

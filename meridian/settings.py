@@ -58,13 +58,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
+        # Unset: use the setting if given after start-up, else a folder in
+        # the session's warehouse, which is shared storage on a cluster.
         conf = spark.conf.get("spark.checkpoint.dir", None)
-        if conf:
-            spark.sparkContext.setCheckpointDir(conf)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        target = conf or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(target)
+        found = spark.sparkContext.getCheckpointDir()
     return found.rstrip("/")
 
 
