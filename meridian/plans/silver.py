@@ -52,15 +52,16 @@ def load_time_column(loaded_at: datetime | None):
     return F.lit(loaded_at or datetime.now()).cast("timestamp_ntz").alias("dwh_create_date")
 
 
-def cleanse_customer_fields(df: DataFrame) -> DataFrame:
-    """Per-row cleansing of CRM customers: names trimmed, codes decoded."""
+def cleanse_customer_fields(df: DataFrame, *extra: str) -> DataFrame:
+    """Per-row cleansing of CRM customers: names trimmed, codes decoded;
+    ``extra`` columns are carried through unchanged."""
     return df.select(
         "cst_id", "cst_key",
         trim_spaces("cst_first_name").alias("cst_first_name"),
         trim_spaces("cst_last_name").alias("cst_last_name"),
         decode_marital_status("cst_marital_status").alias("cst_marital_status"),
         decode_gender_code("cst_gndr").alias("cst_gndr"),
-        "cst_create_date")
+        "cst_create_date", *extra)
 
 
 def silver_customers(df: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
