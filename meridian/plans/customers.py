@@ -17,6 +17,7 @@ from meridian.functions.dates import month_start
 from meridian.functions.text import fold_key
 from meridian.operators.graph import connected_components
 from meridian.operators.keys import assign_surrogate_key, ntile_of_rank
+from meridian.plans.gold import STAR_SCHEMA_SQL as _STAR
 from meridian.plans.model import Warehouse
 from meridian.plans.revenue import _sum0
 from meridian.plans.silver import CUSTOMER_COLUMNS, cleanse_customer_fields
@@ -260,3 +261,133 @@ def customer_versions(raw_customers: DataFrame) -> DataFrame:
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Every recorded version of each CRM customer with validity dates."""
     return customer_versions(read_source(spark, root, "crm_cust_info"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for the tests.
+
+_AS_OF_SQL = f"DATE '{DEFAULT_AS_OF.isoformat()}'"
+_KEYED = "customer_key is not null and order_date is not null"
+_CUSTOMER_MONTHS = f"""
+, cm as (select distinct customer_key, cast(date_trunc('month', order_date) as date) as m
+         from fact_sales where {_KEYED}),
+fm as (select customer_key, min(m) as cohort_month from cm group by 1)
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = _STAR + """
+select customer_key, min(order_date) as first_order_date, max(order_date) as last_order_date,
+       count(distinct order_number) as orders, count(*) as lines,
+       coalesce(sum(sales_amount), 0)::bigint as revenue,
+       cast(coalesce(sum(sales_amount), 0) as double) / count(distinct order_number)
+         as avg_order_value
+from fact_sales where customer_key is not null group by customer_key
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = _STAR + """
+, per_customer as (
+  select customer_key, count(distinct order_number) as orders,
+         coalesce(sum(sales_amount), 0)::bigint as revenue
+  from fact_sales where customer_key is not null group by 1),
+ranked as (select *, row_number() over (order by revenue desc, customer_key asc) as rk
+           from per_customer)
+select cast(r.rk as integer) as rank, r.customer_key, c.customer_number, c.country,
+       r.orders, r.revenue
+from ranked r join dim_customers c on c.customer_key = r.customer_key where r.rk <= 100
+"""
+
+RFM_SCORES_SQL = _STAR + f"""
+, per_customer as (
+  select customer_key,
+         cast(datediff('day', max(order_date), {_AS_OF_SQL}) as integer) as recency_days,
+         count(distinct order_number) as frequency,
+         coalesce(sum(sales_amount), 0)::bigint as monetary
+  from fact_sales where {_KEYED} group by 1)
+select customer_key, recency_days, frequency, monetary,
+       cast(ntile(5) over (order by recency_days desc, customer_key asc) as integer) as r_score,
+       cast(ntile(5) over (order by frequency asc, customer_key asc) as integer) as f_score,
+       cast(ntile(5) over (order by monetary asc, customer_key asc) as integer) as m_score
+from per_customer
+"""
+
+COHORT_RETENTION_SQL = _STAR + _CUSTOMER_MONTHS + """
+, sizes as (select cohort_month, count(*) as cohort_size from fm group by 1),
+active as (
+  select fm.cohort_month,
+         cast((year(cm.m) - year(fm.cohort_month)) * 12 + month(cm.m) - month(fm.cohort_month)
+              as integer) as months_since,
+         count(*) as active_customers
+  from cm join fm on fm.customer_key = cm.customer_key group by 1, 2)
+select a.cohort_month, a.months_since, s.cohort_size, a.active_customers,
+       a.active_customers / s.cohort_size as retention
+from active a join sizes s on s.cohort_month = a.cohort_month
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = _STAR + _CUSTOMER_MONTHS + """
+select cm.m as order_month, count(*) as active_customers,
+       count(*) filter (where cm.m = fm.cohort_month) as new_customers,
+       count(*) - count(*) filter (where cm.m = fm.cohort_month) as returning_customers
+from cm join fm on fm.customer_key = cm.customer_key group by cm.m
+"""
+
+ORDER_GAPS_PER_CUSTOMER_SQL = _STAR + f"""
+, days as (select distinct customer_key, order_date from fact_sales where {_KEYED}),
+gaps as (select customer_key, order_date,
+                datediff('day', lag(order_date) over (partition by customer_key
+                                                      order by order_date), order_date) as gap
+         from days)
+select customer_key, count(*) as order_days,
+       datediff('day', min(order_date), max(order_date)) / (count(*) - 1) as mean_gap_days,
+       cast(max(gap) as integer) as max_gap_days
+from gaps group by customer_key having count(*) >= 2
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = _STAR + """
+select customer_key, customer_id, customer_number, country, create_date
+from dim_customers c
+where not exists (select 1 from fact_sales f where f.customer_key = c.customer_key)
+"""
+
+_FOLD_SQL = "upper(rtrim({c}, ' '))"
+
+
+def _unmatched_sql(source: str, table: str) -> str:
+    return (f"select '{source}' as source, min(cid) as cid, count(*) as \"rows\" "
+            f"from {table} e where not exists (select 1 from silver_customers c where "
+            f"{_FOLD_SQL.format(c='c.cst_key')} = {_FOLD_SQL.format(c='e.cid')}) "
+            f"group by {_FOLD_SQL.format(c='cid')}")
+
+
+UNMATCHED_ERP_CUSTOMERS_SQL = (_STAR + _unmatched_sql("demographics", "silver_demographics")
+                               + " union all " + _unmatched_sql("locations", "silver_locations"))
+
+CUSTOMER_MATCH_COVERAGE_SQL = _STAR + """
+, flags as (
+  select exists (select 1 from silver_demographics d
+                 where upper(rtrim(d.cid, ' ')) = upper(rtrim(c.cst_key, ' '))) as a,
+         exists (select 1 from silver_locations l
+                 where upper(rtrim(l.cid, ' ')) = upper(rtrim(c.cst_key, ' '))) as l
+  from silver_customers c)
+select count(*) as customers, count(*) filter (where a) as with_demographics,
+       count(*) filter (where l) as with_location, count(*) filter (where a and l) as with_both,
+       count(*) filter (where not a and not l) as with_neither
+from flags
+"""
+
+CUSTOMER_HISTORY_SCD2_SQL = """
+select *, valid_to is null as is_current
+from (select cst_id, cst_key, cst_first_name, cst_last_name, cst_marital_status, cst_gndr,
+             cst_create_date, cst_create_date as valid_from,
+             lead(cst_create_date) over (
+               partition by cst_id
+               order by cst_create_date, cst_key asc nulls first, cst_first_name asc nulls first,
+                        cst_last_name asc nulls first, cst_marital_status asc nulls first,
+                        cst_gndr asc nulls first) - 1 as valid_to
+      from (select distinct cst_id, cst_key, trim(cst_first_name, ' ') as cst_first_name,
+                   trim(cst_last_name, ' ') as cst_last_name,
+                   case upper(trim(cst_marital_status, ' ')) when 'M' then 'Married'
+                        when 'S' then 'Single' else 'N/A' end as cst_marital_status,
+                   case upper(trim(cst_gndr, ' ')) when 'M' then 'Male' when 'F' then 'Female'
+                        else 'N/A' end as cst_gndr,
+                   cst_create_date
+            from crm_cust_info
+            where cst_id is not null and cst_create_date is not null) cleansed) versions
+"""

@@ -130,11 +130,14 @@ def sales_fact(spark: SparkSession, root: str, as_of: date | None = None) -> Dat
 # common table expressions over the raw tables. A report's reference query
 # is this prefix followed by its own SELECT.
 
-def _star_schema_sql() -> str:
+def star_schema_sql(source_ctes: str = "") -> str:
+    """The star schema as CTEs; ``source_ctes`` may first redefine the raw
+    tables (``name as (select ... from main.name ...),``)."""
     from meridian.plans import silver as s
 
     return f"""
-with silver_customers as ({s.SILVER_CUSTOMERS_SQL}),
+with {source_ctes}
+silver_customers as ({s.SILVER_CUSTOMERS_SQL}),
 silver_products as ({s.SILVER_PRODUCTS_SQL}),
 silver_sales as ({s.SILVER_SALES_SQL}),
 silver_demographics as ({s.SILVER_DEMOGRAPHICS_SQL}),
@@ -182,7 +185,7 @@ fact_sales as (
 """
 
 
-STAR_SCHEMA_SQL = _star_schema_sql()
+STAR_SCHEMA_SQL = star_schema_sql()
 
 DIM_CUSTOMERS_SQL = STAR_SCHEMA_SQL + "select * from dim_customers"
 DIM_PRODUCTS_SQL = STAR_SCHEMA_SQL + "select * from dim_products"

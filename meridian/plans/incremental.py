@@ -176,3 +176,16 @@ def fact_sales_by_month(spark: SparkSession, root: str, folder: str | None = Non
     target = folder or scratch_path(spark, "fact-by-month")
     write_fact_by_month(Warehouse.from_root(spark, root, as_of or DEFAULT_AS_OF).fact_sales, target)
     return month_partition_summary(spark, target)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for the tests.
+def _fact_by_month_sql() -> str:
+    from meridian.plans.gold import STAR_SCHEMA_SQL
+    return STAR_SCHEMA_SQL + """
+select cast(date_trunc('month', order_date) as date) as order_month, count(*) as row_count,
+       sum(sales_amount)::bigint as sales_amount
+from fact_sales group by 1
+"""
+
+
+FACT_SALES_BY_MONTH_SQL = _fact_by_month_sql()

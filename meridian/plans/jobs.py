@@ -346,3 +346,37 @@ def quality_report(spark: SparkSession, root: str, warehouse: str | None = None,
     report.coalesce(1).write.mode("error").parquet(path)
     return spark.read.schema(REPORT_SCHEMA).parquet(path)
 
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for the tests.
+
+def _too_long_sql(name: str) -> str:
+    cols = string_columns(RAW_SCHEMAS[name])
+    return " or ".join(f"coalesce(length({c}) > {TEXT_LIMIT}, false)" for c in cols) or "false"
+
+
+LOAD_BRONZE_SQL = " union all ".join(
+    f"select '{name}' as table_name, count(*) as rows_read, "
+    f"count(*) filter (where not ({_too_long_sql(name)})) as rows_loaded, "
+    f"count(*) filter (where {_too_long_sql(name)}) as rows_rejected from {name}"
+    for name in SOURCE_TABLES)
+
+# The star schema over the rows that the bronze load accepts.
+_ACCEPTED_STAR_SQL = gold.star_schema_sql("".join(
+    f"{name} as (select * from main.{name} where not ({_too_long_sql(name)})), "
+    for name in SOURCE_TABLES))
+
+_SILVER_NAMES = dict(zip(SOURCE_TABLES, (
+    "silver_customers", "silver_products", "silver_sales", "silver_demographics",
+    "silver_locations", "silver_categories")))
+
+LOAD_SILVER_SQL = _ACCEPTED_STAR_SQL + " union all ".join(
+    f"select '{name}' as table_name, (select count(*) from {name}) as rows_in, "
+    f"(select count(*) from {_SILVER_NAMES[name]}) as rows_out"
+    for name in SOURCE_TABLES)
+
+REFRESH_WAREHOUSE_SQL = _ACCEPTED_STAR_SQL + " union all ".join(
+    [f"select 'bronze' as layer, '{n}' as table_name, count(*) as row_count from {n}"
+     for n in SOURCE_TABLES]
+    + [f"select 'silver', '{n}', count(*) from {_SILVER_NAMES[n]}" for n in SOURCE_TABLES]
+    + [f"select 'gold', '{n}', count(*) from {n}" for n in GOLD_TABLES])

@@ -22,9 +22,15 @@ from meridian.functions import (
 )
 from meridian.functions.money import int_or_null
 from meridian.plans import checks
+from meridian.plans.gold import STAR_SCHEMA_SQL as _STAR
 from meridian.plans.model import Warehouse
 from meridian.plans.revenue import _sum0
-from meridian.plans.silver import product_version_order, silver_products, silver_sales
+from meridian.plans.silver import (
+    SILVER_SALES_SQL,
+    product_version_order,
+    silver_products,
+    silver_sales,
+)
 from meridian.settings import DEFAULT_AS_OF
 from meridian.sources.raw import read_source
 from meridian.sources.schemas import RAW_SCHEMAS
@@ -262,3 +268,133 @@ def sales_repair_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count how many sales lines each cleansing rule changed or could not fix."""
     return repair_summary(read_source(spark, root, "crm_sales_details"))
 
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for the tests.
+
+SHIPPING_PERFORMANCE_SQL = _STAR + """
+select cast(date_trunc('month', order_date) as date) as order_month, count(*) as lines,
+       count(ship_date) as dated_lines,
+       cast(avg(datediff('day', order_date, ship_date)) as double) as avg_ship_days,
+       count(*) filter (where ship_date > due_date) as late_lines,
+       count(*) filter (where ship_date < order_date) as shipped_before_order
+from fact_sales where order_date is not null group by 1
+"""
+
+LATE_SHIPMENTS_SQL = _STAR + """
+select order_number, product_key, customer_key, order_date, ship_date, due_date,
+       cast(datediff('day', due_date, ship_date) as integer) as days_late
+from fact_sales where ship_date > due_date
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = _STAR + """
+, per_order as (select order_number, cast(count(distinct product_key) as integer) as basket_size,
+                       count(*) as lines from fact_sales group by order_number)
+select basket_size, count(*) as orders, sum(lines)::bigint as lines
+from per_order group by basket_size
+"""
+
+PRODUCT_PAIRS_IN_ORDERS_SQL = _STAR + """
+, baskets as (select distinct order_number, product_key from fact_sales
+              where product_key is not null),
+per_product as (select product_key, count(*) as n from baskets group by 1),
+total as (select count(distinct order_number) as t from fact_sales),
+pairs as (select x.product_key as product_a, y.product_key as product_b, count(*) as orders
+          from baskets x join baskets y
+            on x.order_number = y.order_number and x.product_key < y.product_key
+          group by 1, 2 having count(*) >= 5)
+select pairs.product_a, pairs.product_b, pairs.orders, pairs.orders / total.t as support,
+       pairs.orders / per_product.n as confidence_ab
+from pairs join per_product on per_product.product_key = pairs.product_a cross join total
+"""
+
+SALES_AT_VERSION_COST_SQL = _STAR + """
+select s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_quantity, s.sls_sales, p.prd_id,
+       p.prd_cost as unit_cost, cast(s.sls_quantity as bigint) * p.prd_cost as cost_of_goods
+from silver_sales s left join silver_products p
+  on upper(rtrim(p.prd_key, ' ')) = upper(rtrim(s.sls_prd_key, ' '))
+ and p.prd_start_dt <= s.sls_order_dt
+ and (p.prd_end_dt is null or s.sls_order_dt <= p.prd_end_dt)
+"""
+
+PRODUCT_COST_HISTORY_SQL = """
+select prd_id, substr(raw_key, 7) as prd_key, prd_start_dt,
+       lead(prd_start_dt) over w - 1 as prd_end_dt, cost as prd_cost,
+       lag(cost) over w as previous_cost, cost - lag(cost) over w as cost_change
+from (select prd_id, prd_key as raw_key, prd_start_dt, coalesce(prd_cost, 0) as cost
+      from crm_prd_info) p
+window w as (partition by upper(rtrim(raw_key, ' ')) order by prd_start_dt asc nulls first,
+             prd_id asc)
+"""
+
+VERSION_OVERLAP_CHECK_SQL = """
+with periods as (
+  select distinct prd_id, upper(rtrim(prd_key, ' ')) as k, prd_start_dt as s, prd_end_dt as e
+  from crm_prd_info
+  where prd_start_dt is not null and (prd_end_dt is null or prd_end_dt >= prd_start_dt)),
+groups as (select upper(rtrim(prd_key, ' ')) as k, min(prd_key) as prd_key
+           from crm_prd_info group by 1)
+select g.prd_key, a.prd_id as prd_id_a, b.prd_id as prd_id_b
+from periods a join periods b
+  on a.k = b.k and a.prd_id < b.prd_id
+ and (a.e is null or b.s <= a.e) and (b.e is null or a.s <= b.e)
+join groups g on g.k = a.k
+"""
+
+PRODUCTS_WITHOUT_CATEGORY_SQL = _STAR + """
+select product_key, product_number, product_name, category_id
+from dim_products where category is null
+"""
+
+DUPLICATE_SALES_LINES_SQL = """
+select sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
+       sls_sales, sls_quantity, sls_price, count(*) as copies
+from crm_sales_details group by all having count(*) > 1
+"""
+
+ORPHAN_SALES_BY_MONTH_SQL = _STAR + """
+select cast(date_trunc('month', order_date) as date) as order_month, count(*) as lines,
+       count(*) filter (where product_key is null) as unknown_product,
+       count(*) filter (where customer_key is null) as unknown_customer,
+       coalesce(sum(sales_amount) filter (where product_key is null or customer_key is null),
+                0)::bigint as unknown_revenue
+from fact_sales group by 1
+"""
+
+RECONCILE_LAYERS_SQL = _STAR + """
+, stages as (
+  select 'raw' as stage, count(*) as lines, coalesce(sum(sls_sales), 0)::bigint as amount,
+         count(distinct sls_ord_num) as distinct_orders from crm_sales_details
+  union all
+  select 'silver', count(*), coalesce(sum(sls_sales), 0)::bigint, count(distinct sls_ord_num)
+  from silver_sales
+  union all
+  select 'fact', count(*), coalesce(sum(sales_amount), 0)::bigint, count(distinct order_number)
+  from fact_sales)
+select stage, lines, amount, distinct_orders,
+       cast(case when stage = 'fact' then lines - (select count(*) from silver_sales) else 0 end
+            as bigint) as fanout_rows
+from stages
+"""
+
+_RAW_AND_SILVER_SALES_SQL = SILVER_SALES_SQL.replace(
+    "select sls_ord_num,",
+    "select sls_sales as raw_sales, sls_price as raw_price, sls_order_dt as raw_od, "
+    "sls_ship_dt as raw_sd, sls_due_dt as raw_dd, sls_ord_num,", 1)
+
+SALES_REPAIR_SUMMARY_SQL = f"""
+select count(*) as lines,
+       count(*) filter (where raw_sales is distinct from sls_sales) as amount_changed,
+       count(*) filter (where raw_price is distinct from sls_price) as price_changed,
+       count(*) filter (where sls_sales is null) as amount_missing,
+       count(*) filter (where sls_price is null) as price_missing,
+       count(*) filter (where raw_od is not null and sls_order_dt is null) as order_date_invalid,
+       count(*) filter (where raw_sd is not null and sls_ship_dt is null) as ship_date_invalid,
+       count(*) filter (where raw_dd is not null and sls_due_dt is null) as due_date_invalid,
+       count(*) filter (where sls_sales is null or sls_sales <= 0 or sls_price is null
+                        or sls_price <= 0
+                        or coalesce(cast(sls_sales as bigint)
+                                    <> cast(sls_quantity as bigint)
+                                       * abs(cast(sls_price as bigint)), false)) as still_failing
+from ({_RAW_AND_SILVER_SALES_SQL}) both_forms
+"""

@@ -20,6 +20,7 @@ from meridian.plans.model import Warehouse
 from meridian.plans.revenue import _sum0, with_product
 from meridian.settings import DEFAULT_AS_OF, TEXT_LIMIT
 from meridian.sources.raw import read_raw_tables
+from meridian.sources.schemas import RAW_SCHEMAS, SOURCE_TABLES
 
 # Relative standard deviation of the distinct-count sketches: 0.02 keeps a
 # 5% error bound at three standard errors while the sketch (4096 registers)
@@ -156,3 +157,18 @@ def sample_sales_by_category(spark: SparkSession, root: str, as_of: date = DEFAU
     fact = gold.fact_sales(tagged, w.dim_products, w.dim_customers, keep=("_line",))
     return sample_by_category(fact, w.dim_products, fraction, seed)
 
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for the tests.
+
+COLUMN_PROFILE_SQL = " union all ".join(
+    f"select '{name}' as table_name, '{f.name}' as column_name, count(*) as \"rows\", "
+    f"count(*) - count({f.name}) as nulls, count(distinct {f.name}) as distinct_values, "
+    + (f"cast(min(length({f.name})) as integer) as min_length, "
+       f"cast(max(length({f.name})) as integer) as max_length, "
+       f"count(*) filter (where length({f.name}) > {TEXT_LIMIT}) as over_limit"
+       if isinstance(f.dataType, T.StringType) else
+       "cast(null as integer) as min_length, cast(null as integer) as max_length, "
+       "cast(0 as bigint) as over_limit")
+    + f" from {name}"
+    for name in SOURCE_TABLES for f in RAW_SCHEMAS[name].fields)

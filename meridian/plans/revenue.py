@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.dates import month_start
+from meridian.plans.gold import STAR_SCHEMA_SQL as _STAR
 from meridian.plans.model import Warehouse
 from meridian.settings import DEFAULT_AS_OF
 
@@ -195,3 +196,104 @@ def gross_margin_by_category(spark: SparkSession, root: str,
     """Revenue, cost of goods and gross margin per category at current product cost."""
     w = Warehouse.from_root(spark, root, as_of)
     return category_margin(w.fact_sales, w.dim_products)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for the tests.
+
+_FACT_PRODUCT = "fact_sales f left join dim_products p on p.product_key = f.product_key"
+
+REVENUE_BY_CATEGORY_SQL = _STAR + f"""
+select p.category, count(*) as lines, coalesce(sum(f.quantity), 0)::bigint as units,
+       coalesce(sum(f.sales_amount), 0)::bigint as revenue
+from {_FACT_PRODUCT} group by p.category
+"""
+
+REVENUE_BY_COUNTRY_SQL = _STAR + """
+select c.country, count(distinct f.customer_key) as customers,
+       count(distinct f.order_number) as orders, coalesce(sum(f.sales_amount), 0)::bigint as revenue
+from fact_sales f left join dim_customers c on c.customer_key = f.customer_key
+group by c.country
+"""
+
+REVENUE_BY_MONTH_SQL = _STAR + """
+select cast(date_trunc('month', order_date) as date) as order_month,
+       count(distinct order_number) as orders, count(*) as lines,
+       coalesce(sum(sales_amount), 0)::bigint as revenue
+from fact_sales group by 1
+"""
+
+REVENUE_ROLLUP_CATEGORY_SQL = _STAR + f"""
+select p.category, p.subcategory,
+       cast(case grouping(p.category, p.subcategory) when 0 then 0 when 1 then 1 else 2 end
+            as integer) as level,
+       count(*) as lines, coalesce(sum(f.sales_amount), 0)::bigint as revenue
+from {_FACT_PRODUCT} group by rollup (p.category, p.subcategory)
+"""
+
+
+def _line_sum(label: str) -> str:
+    return (f"coalesce(sum(case when f.product_key is not null and p.product_line = '{label}' "
+            f"then f.sales_amount end), 0)::bigint")
+
+
+REVENUE_PIVOT_YEAR_LINE_SQL = _STAR + f"""
+select cast(year(f.order_date) as integer) as order_year,
+       {_line_sum('Mountain')} as mountain, {_line_sum('Road')} as road,
+       {_line_sum('Touring')} as touring, {_line_sum('Other Sales')} as other_sales,
+       {_line_sum('N/A')} as not_available,
+       coalesce(sum(case when f.product_key is null then f.sales_amount end), 0)::bigint
+         as no_product
+from {_FACT_PRODUCT} group by 1
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = _STAR + """
+, per_product as (
+  select product_key, coalesce(sum(sales_amount), 0)::bigint as revenue
+  from fact_sales where product_key is not null group by product_key),
+ranked as (
+  select p.category, r.product_key, p.product_number, r.revenue,
+         row_number() over (partition by p.category
+                            order by r.revenue desc, r.product_key asc) as rk
+  from per_product r left join dim_products p on p.product_key = r.product_key)
+select category, cast(rk as integer) as rank, product_key, product_number, revenue
+from ranked where rk <= 5
+"""
+
+YOY_GROWTH_BY_CATEGORY_SQL = _STAR + f"""
+, yearly as (
+  select p.category, cast(year(f.order_date) as integer) as order_year,
+         coalesce(sum(f.sales_amount), 0)::bigint as revenue
+  from {_FACT_PRODUCT} where f.order_date is not null group by 1, 2)
+select a.category, a.order_year, a.revenue, b.revenue as prior_revenue,
+       cast(case when b.revenue is null or b.revenue = 0 then null
+                 else a.revenue / b.revenue - 1 end as double) as growth
+from yearly a left join yearly b
+  on a.category is not distinct from b.category and b.order_year = a.order_year - 1
+"""
+
+RUNNING_REVENUE_BY_MONTH_SQL = _STAR + """
+, monthly as (
+  select cast(date_trunc('month', order_date) as date) as order_month,
+         coalesce(sum(sales_amount), 0)::bigint as revenue
+  from fact_sales where order_date is not null group by 1)
+select order_month, revenue,
+       sum(revenue) over (order by order_month
+                          rows between unbounded preceding and current row)::bigint
+         as cumulative_revenue,
+       sum(revenue) over (partition by year(order_month) order by order_month
+                          rows between unbounded preceding and current row)::bigint
+         as ytd_revenue
+from monthly
+"""
+
+GROSS_MARGIN_BY_CATEGORY_SQL = _STAR + f"""
+, margin as (
+  select p.category, coalesce(sum(f.sales_amount), 0)::bigint as revenue,
+         coalesce(sum(coalesce(cast(f.quantity as bigint) * p.cost, 0)), 0)::bigint
+           as cost_of_goods
+  from {_FACT_PRODUCT} group by p.category)
+select category, revenue, cost_of_goods, revenue - cost_of_goods as margin,
+       cast(case when revenue <> 0 then (revenue - cost_of_goods) / revenue end as double)
+         as margin_pct
+from margin
+"""
