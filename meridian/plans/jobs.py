@@ -14,6 +14,7 @@ rejected folders, counting both during the write.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -76,11 +77,28 @@ class RunState:
     written: list[Written] = field(default_factory=list)
 
     def write(self, df: DataFrame, layer: str, table: str, **kwargs) -> Written:
-        w = self.store.write(df, self.run_id, layer, table, **kwargs)
-        self.written.append(w)
-        if self.after_write:
-            self.after_write(w)
-        return w
+        return self.write_all(lambda _: self.store.write(df, self.run_id, layer, table, **kwargs),
+                              [table])[0]
+
+    def write_all(self, make: Callable[[str], Written], tables) -> list[Written]:
+        """Write independent tables as concurrent Spark jobs (the cluster
+        schedules their tasks side by side); results keep ``tables`` order.
+        The first failure is raised once every started write has ended."""
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = [pool.submit(make, t) for t in tables]
+            outcomes = []
+            for f in futures:
+                try:
+                    outcomes.append(f.result())
+                except Exception as exc:
+                    outcomes.append(exc)
+        for outcome in outcomes:
+            if isinstance(outcome, Exception):
+                raise outcome
+            self.written.append(outcome)
+            if self.after_write:
+                self.after_write(outcome)
+        return outcomes
 
 
 # --- layers -----------------------------------------------------------------
@@ -123,24 +141,24 @@ def stage_bronze(run: RunState, sources: dict[str, DataFrame],
     then write the run's rejects table. Raises above ``max_errors`` rejects,
     after the rejects are written."""
     spark = run.store.spark
-    stats, bronze = [], []
-    for name in SOURCE_TABLES:
-        tagged = tag_rejects(name, sources[name])
+
+    def load(name: str) -> Written:
         staged = run.store.write(
-            tagged, run.run_id, "bronze", name, partition_by=(STATUS,),
+            tag_rejects(name, sources[name]), run.run_id, "bronze", name,
+            partition_by=(STATUS,),
             metrics={"rows": F.count_if(F.col(STATUS) == "loaded"),
                      "rows_read": F.count(F.lit(1))},
             location_suffix=f"{STATUS}=loaded")
         if staged.rows == 0:
-            spark.createDataFrame([], RAW_SCHEMAS[name]).write.mode("overwrite").parquet(staged.path)
+            spark.createDataFrame([], RAW_SCHEMAS[name]).write.mode("error").parquet(staged.path)
         staged.schema = RAW_SCHEMAS[name]
-        run.written.append(staged)
-        bronze.append(staged)
-        if run.after_write:
-            run.after_write(staged)
+        return staged
+
+    stats = []
+    for staged in run.write_all(load, SOURCE_TABLES):
         read = staged.metrics["rows_read"]
-        stats.append({"table_name": name, "rows_read": read, "rows_loaded": staged.rows,
-                      "rows_rejected": read - staged.rows})
+        stats.append({"table_name": staged.table, "rows_read": read,
+                      "rows_loaded": staged.rows, "rows_rejected": read - staged.rows})
     rejects = None
     for name in SOURCE_TABLES:
         base = run.store.table_path(run.run_id, "bronze", name)
@@ -175,11 +193,11 @@ def stage_silver(run: RunState, bronze: dict[str, Written]) -> list[dict]:
         "erp_loc_a101": lambda d: silver.silver_locations(d, run.loaded_at),
         "erp_px_cat_g1v2": lambda d: silver.silver_categories(d, run.loaded_at),
     }
-    stats = []
-    for name in SOURCE_TABLES:
-        w = run.write(transforms[name](_read(spark, bronze[name])), "silver", name)
-        stats.append({"table_name": name, "rows_in": bronze[name].rows, "rows_out": w.rows})
-    return stats
+    written = run.write_all(
+        lambda name: run.store.write(transforms[name](_read(spark, bronze[name])), run.run_id,
+                                     "silver", name), SOURCE_TABLES)
+    return [{"table_name": w.table, "rows_in": bronze[w.table].rows, "rows_out": w.rows}
+            for w in written]
 
 
 # --- gold -------------------------------------------------------------------
@@ -189,10 +207,14 @@ def stage_gold(run: RunState, slv: dict[str, Written]) -> None:
     dimensions, so the fact's keys are the keys the dimensions hold."""
     spark = run.store.spark
     t = {name: _read(spark, w) for name, w in slv.items()}
-    dc = run.write(gold.dim_customers(t["crm_cust_info"], t["erp_cust_az12"], t["erp_loc_a101"]),
-                   "gold", "dim_customers")
-    dp = run.write(gold.dim_products(t["crm_prd_info"], t["erp_px_cat_g1v2"]),
-                   "gold", "dim_products")
+    builders = {
+        "dim_customers": lambda: gold.dim_customers(
+            t["crm_cust_info"], t["erp_cust_az12"], t["erp_loc_a101"]),
+        "dim_products": lambda: gold.dim_products(t["crm_prd_info"], t["erp_px_cat_g1v2"]),
+    }
+    dc, dp = run.write_all(
+        lambda name: run.store.write(builders[name](), run.run_id, "gold", name),
+        ["dim_customers", "dim_products"])
     run.write(gold.fact_sales(t["crm_sales_details"], _read(spark, dp), _read(spark, dc)),
               "gold", "fact_sales")
 

@@ -38,6 +38,10 @@ def build_session(app_name: str = "meridian", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        # The bronze load writes loaded and rejected rows of each task to two
+        # partition folders at once instead of sorting the rows by folder.
+        .config("spark.sql.maxConcurrentOutputFileWriters", "2")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

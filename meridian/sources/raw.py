@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meridian.sources.schemas import RAW_SCHEMAS, SOURCE_TABLES
 
-
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw extract with its declared schema (``{root}/{name}.parquet``)."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")

@@ -122,9 +122,11 @@ class TableStore:
     def record(self, run_id: str, layer: str, table: str, status: str, rows: int | None,
                started: datetime, ended: datetime, error: str | None) -> None:
         duration = int((ended - started).total_seconds() * 1000)
-        row = (run_id, layer, table, status, rows, started, ended, duration, error)
-        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.audit_path)
+        values = (run_id, layer, table, status, rows, started, ended, duration, error)
+        # Built from literals on the JVM side: no Python worker for one row.
+        row = self.spark.range(1).select(*[
+            F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, AUDIT_SCHEMA.fields)])
+        row.write.mode("append").parquet(self.audit_path)
 
     def audit(self) -> DataFrame:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
