@@ -7,7 +7,8 @@ which are external Parquet tables; publishing a run repoints each name at
 that run's folder, only after all of the run's writes have succeeded. A failed
 or interrupted run therefore leaves every name on the last good run.
 
-The audit is an append-only Parquet table with one row per table write.
+The audit is an append-only Parquet table with one row per table write,
+stored as one small folder per record so concurrent writers never collide.
 """
 
 from __future__ import annotations
@@ -126,7 +127,11 @@ class TableStore:
         # Built from literals on the JVM side: no Python worker for one row.
         row = self.spark.range(1).select(*[
             F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, AUDIT_SCHEMA.fields)])
-        row.write.mode("append").parquet(self.audit_path)
+        # One folder per record: concurrent writers (threads of one run, or
+        # two runs) never share a commit directory.
+        row.coalesce(1).write.mode("error").parquet(
+            f"{self.audit_path}/{run_id}-{layer}-{table}-{status}-{uuid.uuid4().hex[:8]}")
 
     def audit(self) -> DataFrame:
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
+        return self.spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", True) \
+            .parquet(self.audit_path)
