@@ -1,10 +1,10 @@
 """The warehouse's 22 data-quality checks.
 
 Each rule takes the table it inspects and returns its violations; no rows is
-a pass. The silver rules (QS1-QS14) run on the raw extract, or on silver
-sales for the arithmetic and date rules, as standalone queries, and on the
-silver tables inside the quality report. The gold rules (QG1-QG7) run on
-the dimensions and the fact.
+a pass. The fifteen silver rules run on the raw extract (or on cleansed
+sales for the arithmetic and date rules) as standalone queries, and on the
+silver tables inside the quality report. The seven gold rules run on the
+dimensions and the fact.
 """
 
 from __future__ import annotations
@@ -190,116 +190,116 @@ def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def check_customer_id_unique(spark: SparkSession, root: str) -> DataFrame:
-    """QS1 on the raw customers: ids on more than one row."""
+    """On the raw customers: ids on more than one row."""
     return customer_id_unique(_raw(spark, root, "crm_cust_info"))
 
 
 def check_names_trimmed(spark: SparkSession, root: str) -> DataFrame:
-    """QS2 on the raw customers: names with outer spaces."""
+    """On the raw customers: names with outer spaces."""
     return names_trimmed(_raw(spark, root, "crm_cust_info"))
 
 
 def check_marital_domain(spark: SparkSession, root: str) -> DataFrame:
-    """QS3a on the raw customers: marital status values outside the labels."""
+    """On the raw customers: marital status values outside the labels."""
     return marital_domain(_raw(spark, root, "crm_cust_info"))
 
 
 def check_gender_domain(spark: SparkSession, root: str) -> DataFrame:
-    """QS3b on the raw customers: gender values outside the labels."""
+    """On the raw customers: gender values outside the labels."""
     return gender_domain(_raw(spark, root, "crm_cust_info"))
 
 
 def check_cost_present(spark: SparkSession, root: str) -> DataFrame:
-    """QS4 on the raw products: versions without a cost."""
+    """On the raw products: versions without a cost."""
     return cost_present(_raw(spark, root, "crm_prd_info"))
 
 
 def check_product_line_domain(spark: SparkSession, root: str) -> DataFrame:
-    """QS5 on the raw products: product line values outside the labels."""
+    """On the raw products: product line values outside the labels."""
     return product_line_domain(_raw(spark, root, "crm_prd_info"))
 
 
 def check_validity_order(spark: SparkSession, root: str) -> DataFrame:
-    """QS6 on the raw products: start after the source end date."""
+    """On the raw products: start after the source end date."""
     return validity_order(_raw(spark, root, "crm_prd_info"))
 
 
 def check_sales_arithmetic(spark: SparkSession, root: str) -> DataFrame:
-    """QS7 on silver sales: lines whose repair still leaves bad arithmetic."""
+    """On silver sales: lines whose repair still leaves bad arithmetic."""
     return sales_arithmetic(silver_sales(_raw(spark, root, "crm_sales_details")))
 
 
 def check_sales_date_order(spark: SparkSession, root: str) -> DataFrame:
-    """QS8 on silver sales: lines ordered after shipping or due date."""
+    """On silver sales: lines ordered after shipping or due date."""
     return sales_date_order(silver_sales(_raw(spark, root, "crm_sales_details")))
 
 
 def check_key_prefix(spark: SparkSession, root: str) -> DataFrame:
-    """QS9 on the raw demographics: keys still prefixed NAS."""
+    """On the raw demographics: keys still prefixed NAS."""
     return key_prefix(_raw(spark, root, "erp_cust_az12"))
 
 
 def check_birthdate_not_future(spark: SparkSession, root: str,
                                as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """QS10 on the raw demographics: birth dates after ``as_of``."""
+    """On the raw demographics: birth dates after ``as_of``."""
     return birthdate_not_future(_raw(spark, root, "erp_cust_az12"), as_of)
 
 
 def check_erp_gender_domain(spark: SparkSession, root: str) -> DataFrame:
-    """QS11 on the raw demographics: gender values outside the labels."""
+    """On the raw demographics: gender values outside the labels."""
     return erp_gender_domain(_raw(spark, root, "erp_cust_az12"))
 
 
 def check_key_separator(spark: SparkSession, root: str) -> DataFrame:
-    """QS12 on the raw locations: keys with a hyphen."""
+    """On the raw locations: keys with a hyphen."""
     return key_separator(_raw(spark, root, "erp_loc_a101"))
 
 
 def check_country_standardized(spark: SparkSession, root: str) -> DataFrame:
-    """QS13 on the raw locations: country codes and blanks left unstandardised."""
+    """On the raw locations: country codes and blanks left unstandardised."""
     return country_standardized(_raw(spark, root, "erp_loc_a101"))
 
 
 def check_no_carriage_return(spark: SparkSession, root: str) -> DataFrame:
-    """QS14 on the raw categories: maintenance flags holding a CR."""
+    """On the raw categories: maintenance flags holding a CR."""
     return no_carriage_return(_raw(spark, root, "erp_px_cat_g1v2"))
 
 
 def check_customer_key_unique(spark: SparkSession, root: str,
                               as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """QG1: repeated customer surrogate keys."""
+    """Customer surrogate keys on more than one dimension row."""
     return customer_key_unique(Warehouse.from_root(spark, root, as_of).dim_customers)
 
 
 def check_customer_fanout(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """QG2: customer ids repeated by multiple ERP matches."""
+    """Customer ids repeated in the dimension by multiple ERP matches."""
     return customer_fanout(Warehouse.from_root(spark, root, as_of).dim_customers)
 
 
 def check_gender_present(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """QG3: dimension customers without a merged gender."""
+    """Dimension customers without a merged gender."""
     return gender_present(Warehouse.from_root(spark, root, as_of).dim_customers)
 
 
 def check_product_key_unique(spark: SparkSession, root: str,
                              as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """QG4: repeated product surrogate keys."""
+    """Product surrogate keys on more than one dimension row."""
     return product_key_unique(Warehouse.from_root(spark, root, as_of).dim_products)
 
 
 def check_product_fanout(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """QG5: product numbers repeated in the product dimension."""
+    """Product numbers repeated in the product dimension."""
     return product_fanout(Warehouse.from_root(spark, root, as_of).dim_products)
 
 
 def check_fact_references(spark: SparkSession, root: str,
                           as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """QG6: fact rows whose product or customer lookup failed."""
+    """Fact rows whose product or customer lookup failed."""
     return fact_references(Warehouse.from_root(spark, root, as_of).fact_sales)
 
 
 def check_fact_grain(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """QG7: order and product pairs on more than one fact row."""
+    """Order and product pairs on more than one fact row."""
     return fact_grain(Warehouse.from_root(spark, root, as_of).fact_sales)
 
 
