@@ -1,8 +1,8 @@
 """Incremental maintenance of cleansed tables and of the partitioned fact.
 
 Plain Parquet has no MERGE, so a merge writes a new snapshot of the table
-into a numbered folder (``v=000001``) and never rewrites an older one;
-readers take the newest complete snapshot. The merge itself is one shuffle:
+into a numbered folder (``v=000001``) and never rewrites an older one; a
+manifest records each committed snapshot and readers take the newest. The merge itself is one shuffle:
 current rows and the incoming batch are unioned and ranked per key.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,26 +35,24 @@ from meridian.sources.schemas import RAW_SCHEMAS, SILVER_SCHEMAS
 _SNAPSHOT = "v"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+_MANIFEST = "manifest"
+_MANIFEST_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()),
+                                 T.StructField("committed_at", T.TimestampNTZType())])
 
 
 def snapshot_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed snapshot numbers of a table folder (a ``_SUCCESS`` marker
-    is written by Spark only when the snapshot's write committed)."""
-    fs, root = _hadoop_fs(spark, table_dir)
-    if not fs.exists(root):
+    """Committed snapshot numbers of a table folder.
+
+    A snapshot counts once its manifest record exists; the record is written
+    only after the snapshot's own write committed, so an interrupted merge
+    leaves an ignored, unlisted folder.
+    """
+    try:
+        manifest = spark.read.schema(_MANIFEST_SCHEMA).option("recursiveFileLookup", True) \
+            .parquet(f"{table_dir}/{_MANIFEST}")
+        return sorted(r.version for r in manifest.select("version").distinct().collect())
+    except AnalysisException:
         return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{_SNAPSHOT}="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType,
@@ -70,6 +69,9 @@ def write_snapshot(spark: SparkSession, table_dir: str, df: DataFrame) -> int:
     versions = snapshot_versions(spark, table_dir)
     nxt = (versions[-1] + 1) if versions else 1
     df.write.mode("error").parquet(f"{table_dir}/{_SNAPSHOT}={nxt:06d}")
+    record = spark.range(1).select(F.lit(nxt).cast("int").alias("version"),
+                                   F.localtimestamp().alias("committed_at"))
+    record.write.mode("error").parquet(f"{table_dir}/{_MANIFEST}/{nxt:06d}")
     return nxt
 
 

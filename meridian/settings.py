@@ -42,6 +42,10 @@ def build_session(app_name: str = "meridian", master: str | None = None,
         # The bronze load writes loaded and rejected rows of each task to two
         # partition folders at once instead of sorting the rows by folder.
         .config("spark.sql.maxConcurrentOutputFileWriters", "2")
+        # Streaming state (every distinct sales line for dedup) lives in
+        # RocksDB on local disk, checkpointed, instead of the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
