@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from meridian.functions.text import fold_key
 
-# Largest lookup broadcast explicitly; anything larger goes through AQE.
+# Largest side broadcast explicitly; anything larger goes through AQE.
 BROADCAST_ROW_LIMIT = 100_000
+# Largest two-column key lookup (business key -> surrogate key, or surrogate
+# key -> one attribute) broadcast explicitly: about 40 MB at most.
+KEY_LOOKUP_ROW_LIMIT = 1_000_000
 
 
 def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
@@ -33,13 +36,15 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
 
 
 def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-           fold_text: bool = True, small_right: bool = False) -> DataFrame:
+           fold_text: bool = True, small_right: bool = False,
+           max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``left`` left-joined to ``right`` on ``left_key = right_key``.
 
     ``fold_text`` compares text keys ignoring case and trailing spaces.
-    ``small_right`` checks the right side's size and broadcasts it when bounded.
+    ``small_right`` checks the right side's size and broadcasts it when it
+    has at most ``max_rows`` rows.
     """
-    r = broadcast_if_bounded(right) if small_right else right
+    r = broadcast_if_bounded(right, max_rows) if small_right else right
     lk, rk = left[left_key], r[right_key]
     cond = (fold_key(lk) == fold_key(rk)) if fold_text else (lk == rk)
     return left.join(r, cond, "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.text import prefer_source
 from meridian.operators.history import current_versions
-from meridian.operators.joins import lookup
+from meridian.operators.joins import KEY_LOOKUP_ROW_LIMIT, lookup
 from meridian.operators.keys import assign_surrogate_key
 
 CUSTOMER_DIM_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "gender",
@@ -93,8 +93,13 @@ def fact_sales(sales: DataFrame, dim_products_df: DataFrame, dim_customers_df: D
     """
     p = dim_products_df.select(F.col("product_number").alias("_pn"), "product_key")
     c = dim_customers_df.select(F.col("customer_id").alias("_cid"), "customer_key")
-    joined = lookup(lookup(sales, p, "sls_prd_key", "_pn"), c, "sls_cust_id", "_cid",
-                    fold_text=False)
+    # Dimensions are frozen (checkpointed or stored), so bounding their size
+    # is a cheap read; small ones are broadcast and the sales side is never
+    # shuffled for the lookups.
+    by_product = lookup(sales, p, "sls_prd_key", "_pn", small_right=True,
+                        max_rows=KEY_LOOKUP_ROW_LIMIT)
+    joined = lookup(by_product, c, "sls_cust_id", "_cid", fold_text=False, small_right=True,
+                    max_rows=KEY_LOOKUP_ROW_LIMIT)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

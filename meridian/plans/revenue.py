@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.dates import month_start
 from meridian.plans.gold import STAR_SCHEMA_SQL as _STAR
+from meridian.operators.joins import KEY_LOOKUP_ROW_LIMIT, lookup
 from meridian.plans.model import Warehouse
 from meridian.settings import DEFAULT_AS_OF
 
@@ -25,15 +26,19 @@ def _sum0(c: str) -> F.Column:
 
 
 def with_product(fact: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
-    """Fact rows with the named dim_products columns (NULL when unmatched)."""
+    """Fact rows with the named dim_products columns (NULL when unmatched);
+    the dimension projection is broadcast when its size is proven small."""
     p = products.select(F.col("product_key").alias("_pk"), *columns)
-    return fact.join(p, fact["product_key"] == p["_pk"], "left").drop("_pk")
+    return lookup(fact, p, "product_key", "_pk", fold_text=False, small_right=True,
+                  max_rows=KEY_LOOKUP_ROW_LIMIT).drop("_pk")
 
 
 def with_customer(fact: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
-    """Fact rows with the named dim_customers columns (NULL when unmatched)."""
+    """Fact rows with the named dim_customers columns (NULL when unmatched);
+    the dimension projection is broadcast when its size is proven small."""
     c = customers.select(F.col("customer_key").alias("_ck"), *columns)
-    return fact.join(c, fact["customer_key"] == c["_ck"], "left").drop("_ck")
+    return lookup(fact, c, "customer_key", "_ck", fold_text=False, small_right=True,
+                  max_rows=KEY_LOOKUP_ROW_LIMIT).drop("_ck")
 
 
 def category_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
