@@ -16,11 +16,21 @@ from meridian.functions.text import prefer_source
 from meridian.operators.history import current_versions
 from meridian.operators.joins import KEY_LOOKUP_ROW_LIMIT, lookup
 from meridian.operators.keys import assign_surrogate_key
+from meridian.operators.projection import project_rename
 
 CUSTOMER_DIM_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "gender",
                         "marital_status", "birthday", "country", "create_date"]
 PRODUCT_DIM_COLUMNS = ["product_id", "product_number", "product_name", "category_id", "category",
                        "subcategory", "maintenance", "cost", "product_line", "start_date"]
+# Business names of the dimension and fact columns (source column -> name).
+PRODUCT_NAMES = {"prd_id": "product_id", "prd_key": "product_number", "prd_nm": "product_name",
+                 "cat_id": "category_id", "cat": "category", "subcat": "subcategory",
+                 "maintenance": "maintenance", "prd_cost": "cost", "prd_line": "product_line",
+                 "prd_start_dt": "start_date"}
+FACT_NAMES = {"sls_ord_num": "order_number", "product_key": "product_key",
+              "customer_key": "customer_key", "sls_order_dt": "order_date",
+              "sls_ship_dt": "ship_date", "sls_due_dt": "due_date", "sls_sales": "sales_amount",
+              "sls_quantity": "quantity", "sls_price": "price"}
 # Key order of the product dimension: start date, then id, then the rest as listed.
 PRODUCT_KEY_ORDER = ["start_date", "product_id", "product_number", "product_name", "category_id",
                      "category", "subcategory", "maintenance", "cost", "product_line"]
@@ -61,17 +71,7 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     current = current_versions(products, "prd_end_dt")
     cat = categories.select(F.col("id").alias("g_id"), "cat", "subcat", "maintenance")
     joined = lookup(current, cat, "cat_id", "g_id", small_right=True)
-    return joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        F.col("maintenance"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"))
+    return project_rename(joined, PRODUCT_NAMES)
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -100,17 +100,7 @@ def fact_sales(sales: DataFrame, dim_products_df: DataFrame, dim_customers_df: D
                         max_rows=KEY_LOOKUP_ROW_LIMIT)
     joined = lookup(by_product, c, "sls_cust_id", "_cid", fold_text=False, small_right=True,
                     max_rows=KEY_LOOKUP_ROW_LIMIT)
-    return joined.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("ship_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-        *keep)
+    return project_rename(joined, {**FACT_NAMES, **{k: k for k in keep}})
 
 
 def customer_dimension(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:

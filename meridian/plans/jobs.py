@@ -103,9 +103,23 @@ class RunState:
 
 # --- layers -----------------------------------------------------------------
 
-def define_layers(spark: SparkSession, warehouse: str | None = None) -> DataFrame:
-    """Create the three namespaces and the twelve typed, empty bronze and
-    silver tables (replacing earlier definitions); list their columns."""
+def check_source_schemas(spark: SparkSession, root: str) -> None:
+    """Fail when a source in ``root`` lacks a declared column or types it
+    differently (only the files' schemas are read, no rows)."""
+    for name in SOURCE_TABLES:
+        found = {f.name: f.dataType for f in
+                 spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema.fields}
+        for f in RAW_SCHEMAS[name].fields:
+            if found.get(f.name) != f.dataType:
+                raise ValueError(f"{name}.{f.name}: declared {f.dataType.simpleString()}, "
+                                 f"found {found.get(f.name)}")
+
+
+def define_layers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Check the six source schemas in ``root``, then create the three
+    namespaces and the twelve typed, empty bronze and silver tables in
+    ``warehouse`` (replacing earlier definitions); list their columns."""
+    check_source_schemas(spark, root)
     store = TableStore(spark, warehouse or scratch_path(spark, "warehouse"))
     store.ensure_layers()
     rows = []
@@ -346,14 +360,18 @@ def published_counts(spark: SparkSession) -> DataFrame:
 
 # --- quality report -------------------------------------------------------------
 
-def run_quality_checks(spark: SparkSession, as_of: date) -> list[tuple]:
-    """Apply all 22 checks to the published silver and gold tables."""
-    rows = []
+def quality_checks(spark: SparkSession, as_of: date) -> DataFrame:
+    """All 22 checks applied to the published silver and gold tables, as one
+    plan: each check becomes a one-row count and the counts are unioned, so a
+    single action runs every check's stages side by side."""
+    counts = None
     for check in checks.CHECKS:
         table = f"{check.layer}.{check.table}"
-        violations = check.run(spark.table(table), as_of).count()
-        rows.append((check.name, table, violations, violations == 0))
-    return rows
+        one = check.run(spark.table(table), as_of).agg(F.count(F.lit(1)).alias("violations")) \
+            .select(F.lit(check.name).alias("check_name"), F.lit(table).alias("table_name"),
+                    "violations", (F.col("violations") == 0).alias("passed"))
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
 
 
 def quality_report(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -363,9 +381,8 @@ def quality_report(spark: SparkSession, root: str, warehouse: str | None = None,
     target = warehouse or scratch_path(spark, "warehouse")
     as_of = as_of or date.today()
     result = run_refresh(spark, read_raw_tables(spark, root).by_name(), target, as_of)
-    report = spark.createDataFrame(run_quality_checks(spark, as_of), REPORT_SCHEMA)
     path = TableStore(spark, target).table_path(result.run_id, "quality", "quality_report")
-    report.coalesce(1).write.mode("error").parquet(path)
+    quality_checks(spark, as_of).coalesce(1).write.mode("error").parquet(path)
     return spark.read.schema(REPORT_SCHEMA).parquet(path)
 
 

@@ -32,6 +32,7 @@ from meridian.functions import (
 )
 from meridian.operators.dedup import dedup_latest
 from meridian.operators.history import next_start_minus_one
+from meridian.operators.projection import drop_null_keys
 from meridian.settings import DEFAULT_AS_OF
 from meridian.sources.raw import read_source
 
@@ -66,7 +67,7 @@ def cleanse_customer_fields(df: DataFrame, *extra: str) -> DataFrame:
 
 def silver_customers(df: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """One latest record per non-NULL customer id, names trimmed, codes decoded."""
-    latest = dedup_latest(df.where(F.col("cst_id").isNotNull()), ["cst_id"], customer_recency())
+    latest = dedup_latest(drop_null_keys(df, ["cst_id"]), ["cst_id"], customer_recency())
     return cleanse_customer_fields(latest).select("*", load_time_column(loaded_at))
 
 

@@ -135,3 +135,10 @@ class TableStore:
     def audit(self) -> DataFrame:
         return self.spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", True) \
             .parquet(self.audit_path)
+
+
+def publish_view(spark: SparkSession, name: str, query: DataFrame | str) -> None:
+    """Expose a result to SQL users of this session by name; a view may read
+    other views. ``query`` is a DataFrame or a SQL SELECT."""
+    df = spark.sql(query) if isinstance(query, str) else query
+    df.createOrReplaceTempView(name)

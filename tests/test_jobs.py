@@ -44,9 +44,9 @@ def root(sf0001):
     return sf0001
 
 
-def test_define_layers_twice_leaves_empty_typed_tables(spark, scratch):
-    first = _counts(jobs.define_layers(spark, f"{scratch}/wh"))
-    second = _counts(jobs.define_layers(spark, f"{scratch}/wh"))
+def test_define_layers_twice_leaves_empty_typed_tables(spark, scratch, root):
+    first = _counts(jobs.define_layers(spark, root, f"{scratch}/wh"))
+    second = _counts(jobs.define_layers(spark, root, f"{scratch}/wh"))
     assert first == second and len(first) == 71
     assert spark.table("silver.crm_prd_info").columns[:3] == ["prd_id", "cat_id", "prd_key"]
     assert spark.table("bronze.crm_sales_details").count() == 0
@@ -147,3 +147,10 @@ def test_odd_extracts_refresh(spark, scratch, data_root):
     counts = _counts(jobs.refresh_warehouse(spark, os.path.join(data_root, "odd"),
                                             f"{scratch}/wh"))
     assert len(counts) == 15 and all(c >= 0 for _, _, c in counts)
+
+
+def test_views_may_read_views(spark):
+    from meridian.sources.store import publish_view
+    publish_view(spark, "numbers_view", spark.range(5))
+    publish_view(spark, "even_numbers_view", "select id from numbers_view where id % 2 = 0")
+    assert [r.id for r in spark.table("even_numbers_view").orderBy("id").collect()] == [0, 2, 4]
