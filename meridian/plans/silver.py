@@ -76,19 +76,6 @@ def product_version_order() -> list:
     return [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc()]
 
 
-def cleanse_product_fields(df: DataFrame) -> DataFrame:
-    """Per-row cleansing of product versions; the source end date is kept as is."""
-    return df.select(
-        "prd_id",
-        category_of_product_key("prd_key").alias("cat_id"),
-        product_number_of_key("prd_key").alias("prd_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        decode_product_line("prd_line").alias("prd_line"),
-        "prd_start_dt",
-        "prd_end_dt")
-
-
 def silver_products(df: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Every product version: key split into category and product number, cost
     defaulted to 0, line decoded, end dates rebuilt from the next version.
