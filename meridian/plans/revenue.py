@@ -203,6 +203,26 @@ def gross_margin_by_category(spark: SparkSession, root: str,
     return category_margin(w.fact_sales, w.dim_products)
 
 
+
+def seasonality(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per category and calendar month, indexed to the category's
+    average month (1.0 = an average month)."""
+    rows = with_product(fact.where(F.col("order_date").isNotNull()), products, "category")
+    per_month = rows.groupBy("category", F.month("order_date").alias("calendar_month")).agg(
+        _sum0("sales_amount").alias("revenue"))
+    totals = per_month.groupBy(F.col("category").alias("_c")).agg(
+        F.sum("revenue").alias("_total"))
+    joined = per_month.join(totals, per_month["category"].eqNullSafe(totals["_c"]))
+    index = F.when(F.col("_total") != 0, F.col("revenue") * 12 / F.col("_total"))
+    return joined.select("category", F.col("calendar_month").cast("int"), "revenue",
+                         index.cast("double").alias("seasonal_index"))
+
+
+def category_seasonality(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly revenue index per category relative to its average month."""
+    w = Warehouse.from_root(spark, root, as_of)
+    return seasonality(w.fact_sales, w.dim_products)
+
 # Reference SQL (DuckDB dialect) over the raw tables, for the tests.
 
 _FACT_PRODUCT = "fact_sales f left join dim_products p on p.product_key = f.product_key"
@@ -302,3 +322,14 @@ select category, revenue, cost_of_goods, revenue - cost_of_goods as margin,
          as margin_pct
 from margin
 """
+
+CATEGORY_SEASONALITY_SQL = _STAR + f"""
+, per_month as (
+  select p.category, cast(month(f.order_date) as integer) as calendar_month,
+         coalesce(sum(f.sales_amount), 0)::bigint as revenue
+  from {_FACT_PRODUCT} where f.order_date is not null group by 1, 2),
+totals as (select category, sum(revenue) as total from per_month group by 1)
+select m.category, m.calendar_month, m.revenue,
+       cast(case when t.total <> 0 then m.revenue * 12 / t.total end as double) as seasonal_index
+from per_month m join totals t on m.category is not distinct from t.category
+"""

@@ -20,6 +20,7 @@ REPORTS = [
     (revenue.yoy_growth_by_category, revenue.YOY_GROWTH_BY_CATEGORY_SQL),
     (revenue.running_revenue_by_month, revenue.RUNNING_REVENUE_BY_MONTH_SQL),
     (revenue.gross_margin_by_category, revenue.GROSS_MARGIN_BY_CATEGORY_SQL),
+    (revenue.category_seasonality, revenue.CATEGORY_SEASONALITY_SQL),
     (customers.customer_order_summary, customers.CUSTOMER_ORDER_SUMMARY_SQL),
     (customers.top_customers_by_revenue, customers.TOP_CUSTOMERS_BY_REVENUE_SQL),
     (customers.rfm_scores, customers.RFM_SCORES_SQL),
