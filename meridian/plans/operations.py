@@ -85,8 +85,10 @@ def product_pairs(fact: DataFrame, min_orders: int = 5) -> DataFrame:
     covers only frequent products, and adaptive execution splits an order
     whose basket is unusually large across several tasks.
     """
-    baskets = fact.where(F.col("product_key").isNotNull()) \
-        .select("order_number", "product_key").distinct()
+    # One distinct (order, product) shuffle serves both the baskets and the
+    # order total (orders without a known product included).
+    order_products = fact.select("order_number", "product_key").distinct()
+    baskets = order_products.where(F.col("product_key").isNotNull())
     per_product = baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("_orders"))
     frequent = per_product.where(F.col("_orders") >= min_orders)
     kept = baskets.join(frequent.select("product_key"), "product_key", "left_semi")
@@ -95,7 +97,7 @@ def product_pairs(fact: DataFrame, min_orders: int = 5) -> DataFrame:
     pairs = a.join(b, (a["order_number"] == b["_o"]) & (a["product_a"] < b["product_b"]))
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")) \
         .where(F.col("orders") >= min_orders)
-    total_orders = fact.select("order_number").distinct().agg(F.count(F.lit(1))).scalar()
+    total_orders = order_products.agg(F.count_distinct("order_number")).scalar()
     with_a = counted.join(frequent.select(F.col("product_key").alias("product_a"), "_orders"),
                           "product_a")
     return with_a.select(
