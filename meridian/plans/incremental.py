@@ -8,9 +8,10 @@ current rows and the incoming batch are unioned and ranked per key.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,29 +146,47 @@ def merge_product_versions(spark: SparkSession, table_dir: str, batch: DataFrame
 
 # --- fact by month ------------------------------------------------------------------
 
-def write_fact_by_month(fact: DataFrame, folder: str, months: list | None = None) -> None:
-    """Write fact rows into ``folder`` partitioned by order month.
+def new_load_id() -> str:
+    """Sortable id of one load: later loads compare greater."""
+    return datetime.now().strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:6]
 
-    With ``months`` only those months are (re)loaded; Spark's dynamic
-    partition overwrite replaces exactly the partitions present in the
-    written rows and leaves every other month untouched.
+
+def write_fact_by_month(fact: DataFrame, folder: str, months: list | None = None,
+                        load_id: str | None = None) -> str:
+    """Load fact rows into ``folder``, partitioned by order month and load.
+
+    With ``months`` only those months are (re)loaded. A reload never
+    deletes: it adds a newer load of the month, which supersedes the older
+    ones for readers (``read_fact_by_month``); other months are untouched.
     """
+    load = load_id or new_load_id()
     rows = fact.withColumn("order_month", month_start("order_date"))
     if months is not None:
         rows = rows.where(F.col("order_month").isin(months))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("order_month").parquet(folder))
+    (rows.withColumn("load_id", F.lit(load)).write.mode("append")
+         .partitionBy("order_month", "load_id").parquet(folder))
+    return load
+
+
+def read_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of every month: those of the month's latest load."""
+    df = spark.read.parquet(folder)
+    latest = F.max("load_id").over(Window.partitionBy("order_month"))
+    loads = df.select("order_month", "load_id").distinct() \
+        .withColumn("_latest", latest).where(F.col("load_id") == F.col("_latest"))
+    current = df.join(loads.select(F.col("order_month").alias("_m"), F.col("load_id").alias("_l")),
+                      df["order_month"].eqNullSafe(F.col("_m")) & (df["load_id"] == F.col("_l")))
+    return current.drop("_m", "_l", "load_id")
 
 
 def month_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per month partition read back from ``folder``."""
-    df = spark.read.parquet(folder)
+    df = read_fact_by_month(spark, folder)
     return df.groupBy(F.col("order_month").cast("date").alias("order_month")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum(F.col("sales_amount").cast("long")).alias("sales_amount"))
 
 
-
 def fact_sales_by_month(spark: SparkSession, root: str, folder: str | None = None,
                         as_of=None) -> DataFrame:
     """Write the sales fact built from ``root`` as a month-partitioned folder
