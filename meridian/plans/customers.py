@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meridian.functions.dates import month_start
 from meridian.functions.text import fold_key
 from meridian.operators.graph import connected_components
+from meridian.operators.history import next_in_group
 from meridian.operators.keys import assign_surrogate_key, ntile_of_rank
 from meridian.plans.gold import STAR_SCHEMA_SQL as _STAR
 from meridian.plans.model import Warehouse
@@ -252,9 +253,9 @@ def customer_versions(raw_customers: DataFrame) -> DataFrame:
         F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull())).distinct()
     order = [F.col("cst_create_date").asc()] + [F.col(c).asc_nulls_first()
                                                  for c in CUSTOMER_COLUMNS[1:6]]
-    nxt = F.lead("cst_create_date").over(Window.partitionBy("cst_id").orderBy(*order))
-    return rows.select(*CUSTOMER_COLUMNS, F.col("cst_create_date").alias("valid_from"),
-                       F.date_sub(nxt, 1).alias("valid_to")) \
+    with_next = next_in_group(rows, F.col("cst_id"), order, "cst_create_date", "_next")
+    return with_next.select(*CUSTOMER_COLUMNS, F.col("cst_create_date").alias("valid_from"),
+                            F.date_sub("_next", 1).alias("valid_to")) \
         .withColumn("is_current", F.col("valid_to").isNull())
 
 

@@ -24,7 +24,7 @@ from meridian.functions import (
 )
 from meridian.functions.dates import month_start
 from meridian.operators.dedup import dedup_latest
-from meridian.operators.history import next_start_minus_one
+from meridian.operators.history import next_in_group
 from meridian.plans.silver import (
     CUSTOMER_COLUMNS,
     cleanse_customer_fields,
@@ -137,9 +137,9 @@ def merge_product_versions(spark: SparkSession, table_dir: str, batch: DataFrame
         stamp.alias("dwh_create_date"), F.col("prd_key").alias("source_key"))
     kept = current.join(incoming.select("prd_id").distinct(), "prd_id", "left_anti")
     rows = kept.unionByName(incoming)
-    end = next_start_minus_one([fold_key("source_key")], product_version_order(),
-                               F.col("prd_start_dt"))
-    history = rows.withColumn("prd_end_dt", end)
+    history = next_in_group(rows.drop("prd_end_dt"), fold_key("source_key"),
+                            product_version_order(), "prd_start_dt", "_next_start") \
+        .withColumn("prd_end_dt", F.date_sub("_next_start", 1))
     write_snapshot(spark, table_dir, history.select(*PRODUCT_HISTORY_SCHEMA.fieldNames()))
     return read_snapshot(spark, table_dir, PRODUCT_HISTORY_SCHEMA).drop("source_key")
 

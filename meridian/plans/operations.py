@@ -21,6 +21,7 @@ from meridian.functions import (
     repair_price,
 )
 from meridian.functions.money import int_or_null
+from meridian.operators.history import next_in_group
 from meridian.plans import checks
 from meridian.plans.gold import STAR_SCHEMA_SQL as _STAR
 from meridian.plans.model import Warehouse
@@ -137,15 +138,17 @@ def sales_at_version_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def cost_history(raw_products: DataFrame) -> DataFrame:
     """Each version with the previous version's cost, per raw product key."""
-    w = Window.partitionBy(fold_key("prd_key")).orderBy(*product_version_order())
-    cost = F.coalesce(F.col("prd_cost"), F.lit(0))
-    nxt = F.date_sub(F.lead("prd_start_dt").over(w), 1)
-    rows = raw_products.select(
+    key = fold_key("prd_key")
+    order = product_version_order()
+    reverse = [F.col("prd_start_dt").desc_nulls_last(), F.col("prd_id").desc()]
+    costed = raw_products.withColumn("_cost", F.coalesce(F.col("prd_cost"), F.lit(0)))
+    with_next = next_in_group(costed, key, order, "prd_start_dt", "_next_start")
+    with_prev = next_in_group(with_next, key, reverse, "_cost", "previous_cost")
+    change = int_or_null(F.col("_cost").cast("long") - F.col("previous_cost").cast("long"))
+    return with_prev.select(
         "prd_id", product_number_of_key("prd_key").alias("prd_key"), "prd_start_dt",
-        nxt.alias("prd_end_dt"), cost.alias("prd_cost"),
-        F.lag(cost).over(w).alias("previous_cost"))
-    change = int_or_null(F.col("prd_cost").cast("long") - F.col("previous_cost").cast("long"))
-    return rows.select("*", change.alias("cost_change"))
+        F.date_sub("_next_start", 1).alias("prd_end_dt"), F.col("_cost").alias("prd_cost"),
+        "previous_cost", change.alias("cost_change"))
 
 
 def product_cost_history(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ from meridian.functions import (
     trim_spaces,
 )
 from meridian.operators.dedup import dedup_latest
-from meridian.operators.history import next_start_minus_one
+from meridian.operators.history import next_in_group
 from meridian.operators.projection import drop_null_keys
 from meridian.settings import DEFAULT_AS_OF
 from meridian.sources.raw import read_source
@@ -81,11 +81,12 @@ def silver_products(df: DataFrame, loaded_at: datetime | None = None) -> DataFra
     defaulted to 0, line decoded, end dates rebuilt from the next version.
 
     Versions are grouped by the raw (unsplit) key, compared ignoring case and
-    trailing spaces, in one projection with the split, so the window never
-    sees the shortened key.
+    trailing spaces, before the key is split, so the ordering never sees the
+    shortened key. A key with very many versions is spread over tasks.
     """
-    end = next_start_minus_one([fold_key("prd_key")], product_version_order(), F.col("prd_start_dt"))
-    return df.select(
+    with_next = next_in_group(df, fold_key("prd_key"), product_version_order(),
+                              "prd_start_dt", "_next_start")
+    return with_next.select(
         "prd_id",
         category_of_product_key("prd_key").alias("cat_id"),
         product_number_of_key("prd_key").alias("prd_key"),
@@ -93,7 +94,7 @@ def silver_products(df: DataFrame, loaded_at: datetime | None = None) -> DataFra
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         decode_product_line("prd_line").alias("prd_line"),
         "prd_start_dt",
-        end.alias("prd_end_dt"),
+        F.date_sub("_next_start", 1).alias("prd_end_dt"),
         load_time_column(loaded_at))
 
 

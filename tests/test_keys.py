@@ -6,6 +6,8 @@ duplicates.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -44,3 +46,19 @@ def test_ntile_of_rank_matches_ntile(spark):
         df = spark.range(1, n + 1).select(ntile_of_rank(F.col("id"), F.lit(n), 5).alias("t"))
         assert [r.t for r in df.orderBy(F.monotonically_increasing_id()).collect()] == \
             _ntile(n, 5)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "k1", "k2", None]),
+                               st.integers(0, 30)), min_size=0, max_size=50),
+       parts=st.integers(1, 5))
+def test_next_in_group_spread_equals_window(spark, rows, parts):
+    from meridian.operators.history import next_in_group
+    # Made-up rows: a hot key holding most of them, plus NULL keys.
+    df = spark.createDataFrame([(k, v, i) for i, (k, v) in enumerate(rows)],
+                               "k string, v int, i int").repartition(parts)
+    order = [F.col("v").asc(), F.col("i").asc()]
+    expected = Counter(tuple(r) for r in df.withColumn(
+        "nxt", F.lead("v").over(Window.partitionBy("k").orderBy(*order))).collect())
+    spread = next_in_group(df, F.col("k"), order, "v", "nxt", group_limit=2)
+    assert Counter(tuple(r) for r in spread.select("k", "v", "i", "nxt").collect()) == expected
