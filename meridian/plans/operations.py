@@ -139,9 +139,13 @@ def sales_at_version_cost(spark: SparkSession, root: str) -> DataFrame:
 def cost_history(raw_products: DataFrame) -> DataFrame:
     """Each version with the previous version's cost, per raw product key."""
     key = fold_key("prd_key")
-    order = product_version_order()
-    reverse = [F.col("prd_start_dt").desc_nulls_last(), F.col("prd_id").desc()]
-    costed = raw_products.withColumn("_cost", F.coalesce(F.col("prd_cost"), F.lit(0)))
+    # A per-row tag ends both orders, so identical copies get the same
+    # positions in the forward (next start) and backward (previous cost) pass.
+    order = product_version_order() + [F.col("_row").asc()]
+    reverse = [F.col("prd_start_dt").desc_nulls_last(), F.col("prd_id").desc(),
+               F.col("_row").desc()]
+    costed = raw_products.withColumn("_cost", F.coalesce(F.col("prd_cost"), F.lit(0))) \
+        .withColumn("_row", F.monotonically_increasing_id())
     with_next = next_in_group(costed, key, order, "prd_start_dt", "_next_start")
     with_prev = next_in_group(with_next, key, reverse, "_cost", "previous_cost")
     change = int_or_null(F.col("_cost").cast("long") - F.col("previous_cost").cast("long"))
