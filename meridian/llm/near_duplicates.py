@@ -16,10 +16,12 @@ The steps, none of which gathers a group in one place:
 2. Documents with equal shingle sets are one node, the smallest id.
 3. In each table bucket, every member is paired with the bucket's smallest and
    largest id, never with all others; links are confirmed on the full sets.
-4. Members that this leaves outside their bucket's main component are compared
-   with the rest of the bucket, so that no link between components is missed.
-   While that would be more than a few comparisons a member, buckets get other
-   leaders first, which shrinks large groups of near copies to one component.
+4. Buckets may still hold members of different components. Shingles that no
+   other such member has bound how similar a document can be to any of them,
+   which rules out nearly all: documents that merely share a passage, and copies
+   with too many changes. The others are compared first with the most central
+   member of the bucket, then with all members of other components, so no link
+   is missed.
 """
 
 from __future__ import annotations
@@ -32,13 +34,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.scratch import saved, without_ids
+from meridian.llm.scratch import ID_BROADCAST_ROWS, saved, without_ids
 from meridian.llm.shingles import MinHasher, shingle_set
 from meridian.operators.graph import connected_components
-
-# More comparisons than this for each bucket member make another round of leaders worth while.
-_FEW_PER_MEMBER = 2
-_LEADER_ROUNDS = 4
+from meridian.operators.joins import broadcast_if_bounded
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], words: int, side: int,
@@ -130,7 +129,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shown = sketches.join(nodes, prints)
     tables = F.array(*[F.xxhash64(F.col("left")[i], F.col("right")[j], F.lit(i * side + j))
                        for i in range(side) for j in range(side)])
-    keyed = shown.where("id = node").select("id", F.explode(tables).alias("key"))
+    keyed = shown.where("id = node").select("id", "n", F.explode(tables).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
         .where("low < high")
     members = saved(keyed.join(shared, "key"), "buckets")
@@ -154,37 +153,67 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (component == F.col("id")).alias("kept"))
 
 
+def _shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [shingle_set(text.as_py(), words).view(np.int64) for text in batch.column(1)]
+        at = np.repeat(np.arange(len(found)), [len(x) for x in found])
+        for start in range(0, len(at), 1_000_000):
+            part = at[start:start + 1_000_000]
+            low, high = part[0], part[-1] + 1
+            skip = start - sum(len(x) for x in found[:low])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(part)),
+                 pa.array(np.concatenate(found[low:high])[skip:skip + len(part)])], ["id", "shingle"])
+
+
+def _shareable(members: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(id, most): how many shingles of each member another member has as well.
+    No member can share more than that with any other."""
+    ids = broadcast_if_bounded(saved(members.select("id").distinct(), "ids"), ID_BROADCAST_ROWS)
+    kind = texts.schema["id"].dataType.simpleString()
+    shingles = texts.join(ids, "id", "left_semi") \
+        .mapInArrow(partial(_shingles, words=words), f"id {kind}, shingle long")
+    own = shingles.groupBy("shingle").agg(F.count("id").alias("times"), F.min("id").alias("id")) \
+        .where("times = 1").groupBy("id").agg(F.count("shingle").alias("own"))
+    sizes = members.groupBy("id").agg(F.max("n").alias("n"))
+    return saved(sizes.join(own, "id", "left")
+                 .select("id", (F.col("n") - F.coalesce("own", F.lit(0))).alias("most")), "shareable")
+
+
 def _merge_rest(members: DataFrame, links: DataFrame, groups: DataFrame, texts: DataFrame,
                 words: int, percent: int) -> DataFrame:
     """``groups`` after also comparing bucket members of different components."""
-    for turn in range(_LEADER_ROUNDS + 1):
-        label = F.coalesce("component", "id")
-        placed = members.select("key", "id").join(groups, "id", "left") \
-            .select("key", "id", label.alias("own"))
+    shareable = None
+    for everyone in (False, True):
+        placed = members.select("key", "id", "n").join(groups, "id", "left") \
+            .select("key", "id", "n", F.coalesce("component", "id").alias("own"))
         heads = placed.groupBy("key").agg(
             F.min("own").alias("first"), F.max("own").alias("last"), F.count("id").alias("size"),
-            F.min(F.xxhash64("id", F.lit(turn))).alias("pick")).where("size > 3 and first < last")
+            F.min("n").alias("least")).where("size > 3 and first < last").drop("size", "last")
         mixed = saved(placed.join(heads, "key"), "mixed")
-        outside = mixed.where("own != first")
-        work = mixed.agg(F.count("key"), F.sum(F.when(F.col("own") != F.col("first"), F.col("size")))) \
-            .first()
-        if not work[0]:
+        if mixed.isEmpty():
             return groups
-        last = turn == _LEADER_ROUNDS or (work[1] or 0) <= _FEW_PER_MEMBER * work[0] + 100_000
-        if last:
-            others = mixed.select("key", F.col("id").alias("other"), F.col("own").alias("theirs"))
+        if shareable is None:
+            shareable = _shareable(mixed, texts, words)
+        # Similarity s of sets of n and m needs s / (1 + s) * (n + m) shared elements.
+        able = mixed.join(shareable, "id") \
+            .where((100 + percent) * F.col("most") >= percent * (F.col("n") + F.col("least")))
+        others = able.select("key", F.col("id").alias("other"), F.col("own").alias("theirs"),
+                             F.col("n").alias("size"), F.col("most").alias("limit"))
+        if everyone:
+            able = able.where("own != first")
         else:
-            others = mixed.where(F.xxhash64("id", F.lit(turn)) == F.col("pick")) \
-                .select("key", F.col("id").alias("other"), F.col("own").alias("theirs"))
-            outside = mixed
-        pairs = outside.join(others, "key").where("own != theirs").select(*_pair("id", "other")) \
-            .distinct()
+            # The member with the fewest shingles of its own is the most central one.
+            lead = able.groupBy("key").agg(F.min(F.struct(F.col("n") - F.col("most"), "id")).alias("lead"))
+            others = others.join(lead.select("key", F.col("lead.id").alias("lead")), "key") \
+                .where("other = lead")
+        enough = (100 + percent) * F.least("most", "limit") >= percent * (F.col("n") + F.col("size"))
+        pairs = able.join(others, "key").where((F.col("own") != F.col("theirs")) & enough) \
+            .select(*_pair("id", "other")).distinct()
         more = _confirmed(pairs, texts, words, percent)
         if not more.isEmpty():
             links = links.union(more)
             groups = _components(links)
-        if last:
-            return groups
     return groups
 
 
