@@ -14,8 +14,8 @@ The steps, none of which gathers a group in one place:
 
 1. Sketch each text once: set size, set fingerprint, partial keys.
 2. Documents with equal shingle sets are one node, the smallest id.
-3. In each table bucket, every member is paired with the bucket's smallest and
-   largest id, never with all others; links are confirmed on the full sets.
+3. Each document is compared with one other, the smallest id that it shares a
+   table bucket with; links are confirmed on the full sets.
 4. Buckets may still hold members of different components. Shingles that no
    other such member has bound how similar a document can be to any of them,
    which rules out nearly all: documents that merely share a passage, and copies
@@ -131,11 +131,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        for i in range(side) for j in range(side)])
     keyed = shown.where("id = node").select("id", "n", F.explode(tables).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
-        .where("low < high")
+        .where("low < high").drop("high")
     members = saved(keyed.join(shared, "key"), "buckets")
 
-    stars = members.select(F.explode(F.array("low", "high")).alias("lead"), "id") \
-        .where("lead != id").select(*_pair("lead", "id")).distinct()
+    stars = members.groupBy("id").agg(F.min("low").alias("low")).where("low < id") \
+        .select(*_pair("low", "id"))
     # An id with several texts joins the groups of all of them.
     repeated = sketches.groupBy("id").count().where("count > 1").select("id")
     own = shown.join(repeated, "id").where("id != node").select(*_pair("node", "id")).distinct()
@@ -188,8 +188,8 @@ def _merge_rest(members: DataFrame, links: DataFrame, groups: DataFrame, texts:
         placed = members.select("key", "id", "n").join(groups, "id", "left") \
             .select("key", "id", "n", F.coalesce("component", "id").alias("own"))
         heads = placed.groupBy("key").agg(
-            F.min("own").alias("first"), F.max("own").alias("last"), F.count("id").alias("size"),
-            F.min("n").alias("least")).where("size > 3 and first < last").drop("size", "last")
+            F.min("own").alias("first"), F.max("own").alias("last"),
+            F.min("n").alias("least")).where("first < last").drop("last")
         mixed = saved(placed.join(heads, "key"), "mixed")
         if mixed.isEmpty():
             return groups
