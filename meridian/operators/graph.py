@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from meridian.settings import checkpoint_dir
 
 
-def connected_components(memberships: DataFrame, node: str, group: str,
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """``(node, component)`` for every node of ``memberships(node, group)``;
     ``component`` is the smallest node id linked to it, directly or not."""
     checkpoint_dir(memberships.sparkSession)
@@ -25,7 +24,7 @@ def connected_components(memberships: DataFrame, node: str, group: str,
         .checkpoint(eager=True)
     labels = links.select("_n").distinct().select("_n", F.col("_n").alias("_l")) \
         .checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         group_min = links.join(labels, "_n").groupBy("_g").agg(F.min("_l").alias("_gl"))
         node_min = links.join(group_min, "_g").groupBy("_n").agg(F.min("_gl").alias("_nl"))
         merged = labels.join(node_min, "_n", "left").select(
@@ -38,4 +37,3 @@ def connected_components(memberships: DataFrame, node: str, group: str,
         labels = jumped
         if changed == 0:
             return labels.select(F.col("_n").alias(node), F.col("_l").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from meridian.settings import checkpoint_dir
 
-# Largest group an ordered window may sort in one task; above it the
-# ordering is spread over range partitions instead.
-WINDOW_GROUP_LIMIT = 5_000_000
-
 
 def next_start_minus_one(partition: Sequence[Column], order: Sequence[Column],
                          start: Column) -> Column:
@@ -34,23 +30,17 @@ def current_versions(df: DataFrame, end: str) -> DataFrame:
 
 
 def next_in_group(df: DataFrame, key: Column, order: Sequence[Column], value: str,
-                  name: str, group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+                  name: str) -> DataFrame:
     """``df`` with ``name`` = ``value`` of the next row of the same ``key``
     under ``order`` (NULL for the last row), without letting one key's rows
     overload a task.
 
-    The largest group is measured first (a partially aggregated count). When
-    it fits ``group_limit`` a plain key window is used. Otherwise rows are
-    range-sorted on (key, order...), so a hot key is spread over many
+    Rows are range-sorted on (key, order...), so a hot key is spread over many
     partitions; the next row is found inside each partition, and the last row
     of a key in a partition takes the first row of the next partition when
     that row continues the same key (one small row per partition, broadcast).
     """
     keyed = df.withColumn("_nk", key)
-    biggest = keyed.groupBy("_nk").count().agg(F.max("count")).first()[0] or 0
-    if biggest <= group_limit:
-        window = Window.partitionBy("_nk").orderBy(*order)
-        return keyed.withColumn(name, F.lead(value).over(window)).drop("_nk")
     checkpoint_dir(df.sparkSession)
     tagged = keyed.orderBy(F.col("_nk"), *order).select(
         F.spark_partition_id().alias("_np"), F.monotonically_increasing_id().alias("_nm"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +31,7 @@ from meridian.plans.silver import (
     customer_recency,
     product_version_order,
 )
-from meridian.sources.schemas import RAW_SCHEMAS, SILVER_SCHEMAS
+from meridian.sources.schemas import GOLD_SCHEMAS, RAW_SCHEMAS, SILVER_SCHEMAS
 
 _SNAPSHOT = "v"
 
@@ -151,32 +151,52 @@ def new_load_id() -> str:
     return datetime.now().strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:6]
 
 
+_FACT_SCHEMA = T.StructType(GOLD_SCHEMAS["fact_sales"].fields + [
+    T.StructField("order_month", T.DateType()), T.StructField("load_id", T.StringType())])
+_LOADS_SCHEMA = T.StructType([
+    T.StructField("load_id", T.StringType()), T.StructField("every_month", T.BooleanType()),
+    T.StructField("order_month", T.DateType())])
+
+
 def write_fact_by_month(fact: DataFrame, folder: str, months: list | None = None,
                         load_id: str | None = None) -> str:
     """Load fact rows into ``folder``, partitioned by order month and load.
 
-    With ``months`` only those months are (re)loaded. A reload never
-    deletes: it adds a newer load of the month, which supersedes the older
-    ones for readers (``read_fact_by_month``); other months are untouched.
+    With ``months`` (first days of months, or None for lines without a date)
+    only those are replaced, all months otherwise. The list of months that a
+    load replaces is written last: an interrupted load changes nothing, and a
+    month that has no rows any more is gone for readers (``read_fact_by_month``).
     """
     load = load_id or new_load_id()
     rows = fact.withColumn("order_month", month_start("order_date"))
     if months is not None:
-        rows = rows.where(F.col("order_month").isin(months))
+        wanted = F.lit(False)
+        for month in months:
+            wanted = wanted | F.col("order_month").eqNullSafe(F.lit(month))
+        rows = rows.where(wanted)
     (rows.withColumn("load_id", F.lit(load)).write.mode("append")
-         .partitionBy("order_month", "load_id").parquet(folder))
+         .partitionBy("order_month", "load_id").parquet(f"{folder}/rows"))
+    replaced = F.array(*[F.lit(m).cast("date") for m in ([None] if months is None else months)])
+    fact.sparkSession.range(1).select(
+        F.lit(load).alias("load_id"), F.lit(months is None).alias("every_month"),
+        F.explode(replaced).alias("order_month")).coalesce(1) \
+        .write.mode("error").parquet(f"{folder}/loads/{load}")
     return load
 
 
 def read_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of every month: those of the month's latest load."""
-    df = spark.read.parquet(folder)
-    latest = F.max("load_id").over(Window.partitionBy("order_month"))
-    loads = df.select("order_month", "load_id").distinct() \
-        .withColumn("_latest", latest).where(F.col("load_id") == F.col("_latest"))
-    current = df.join(loads.select(F.col("order_month").alias("_m"), F.col("load_id").alias("_l")),
-                      df["order_month"].eqNullSafe(F.col("_m")) & (df["load_id"] == F.col("_l")))
-    return current.drop("_m", "_l", "load_id")
+    """The current rows of every month: those of the last load that replaced it."""
+    rows = spark.read.schema(_FACT_SCHEMA).parquet(f"{folder}/rows")
+    loads = spark.read.schema(_LOADS_SCHEMA).option("recursiveFileLookup", True) \
+        .parquet(f"{folder}/loads")
+    replaced = loads.select(F.col("load_id").alias("_l"), "every_month",
+                            F.col("order_month").alias("_r"))
+    months = rows.select(F.col("order_month").alias("_m")).distinct()
+    current = months.join(F.broadcast(replaced),
+                          F.col("every_month") | F.col("_m").eqNullSafe(F.col("_r"))) \
+        .groupBy("_m").agg(F.max("_l").alias("_l"))
+    return rows.join(F.broadcast(current), rows["order_month"].eqNullSafe(F.col("_m"))
+                     & (rows["load_id"] == F.col("_l"))).drop("_m", "_l", "load_id")
 
 
 def month_partition_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,9 @@ REJECTS_TABLE = "bronze_rejects"
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 TABLES_PER_RUN = 2 * len(SOURCE_TABLES) + len(GOLD_TABLES)
 
+# What the quarantine adds to a source's columns.
+TAG_FIELDS = [T.StructField(REASON, T.StringType()), T.StructField("reject_record", T.StringType()),
+              T.StructField(STATUS, T.StringType())]
 LOAD_STATS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("rows_read", T.LongType()),
     T.StructField("rows_loaded", T.LongType()), T.StructField("rows_rejected", T.LongType())])
@@ -80,6 +83,11 @@ class RunState:
         return self.write_all(lambda _: self.store.write(df, self.run_id, layer, table, **kwargs),
                               [table])[0]
 
+    def publish(self) -> None:
+        """Publish all tables written so far; a failure is audited."""
+        with self.store.recorded_failure(self.run_id, "catalog", "published_names"):
+            self.store.publish(self.written)
+
     def write_all(self, make: Callable[[str], Written], tables) -> list[Written]:
         """Write independent tables as concurrent Spark jobs (the cluster
         schedules their tasks side by side); results keep ``tables`` order.
@@ -176,17 +184,19 @@ def stage_bronze(run: RunState, sources: dict[str, DataFrame],
     rejects = None
     for name in SOURCE_TABLES:
         base = run.store.table_path(run.run_id, "bronze", name)
-        part = (spark.read.option("basePath", base).parquet(base)
+        part = (spark.read.schema(T.StructType(RAW_SCHEMAS[name].fields + TAG_FIELDS))
+                .option("basePath", base).parquet(base)
                 .where(F.col(STATUS) == "rejected")
                 .select(F.lit(name).alias("table_name"), F.col(REASON).alias("reason"),
                         F.col("reject_record").alias("record")))
         rejects = part if rejects is None else rejects.unionByName(part)
     path = run.store.table_path(run.run_id, "bronze", REJECTS_TABLE)
-    rejects.write.mode("error").parquet(path)
-    run.written.append(Written("bronze", REJECTS_TABLE, path, REJECTS_SCHEMA, -1))
-    total = sum(s["rows_rejected"] for s in stats)
-    if max_errors is not None and total > max_errors:
-        raise RejectLimitExceeded(f"{total} source rows rejected, at most {max_errors} allowed")
+    with run.store.recorded_failure(run.run_id, "bronze", REJECTS_TABLE):
+        rejects.write.mode("error").parquet(path)
+        run.written.append(Written("bronze", REJECTS_TABLE, path, REJECTS_SCHEMA, -1))
+        total = sum(s["rows_rejected"] for s in stats)
+        if max_errors is not None and total > max_errors:
+            raise RejectLimitExceeded(f"{total} source rows rejected, at most {max_errors} allowed")
     return stats
 
 
@@ -258,7 +268,7 @@ def run_refresh(spark: SparkSession, sources: dict[str, DataFrame], warehouse: s
     silver_stats = stage_silver(run, bronze)
     slv = {w.table: w for w in run.written if w.layer == "silver"}
     stage_gold(run, slv)
-    store.publish(run.written)
+    run.publish()
     return RefreshResult(run.run_id, list(run.written), bronze_stats, silver_stats)
 
 
@@ -271,6 +281,18 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse: str | None = No
     return spark.createDataFrame(result.counts(), TABLE_COUNTS_SCHEMA)
 
 
+def csv_to_star_schema(spark: SparkSession, folder: str, warehouse: str | None = None,
+                       as_of: date | None = None, max_errors: int | None = None,
+                       line_end: str | None = "\r\n") -> DataFrame:
+    """Take the six comma-separated extracts in ``folder`` through bronze and
+    silver to a published star schema; one row per published table."""
+    from meridian.sources.csv import read_csv_extracts
+
+    result = run_refresh(spark, read_csv_extracts(spark, folder, line_end),
+                         warehouse or scratch_path(spark, "warehouse"), as_of, max_errors)
+    return spark.createDataFrame(result.counts(), TABLE_COUNTS_SCHEMA)
+
+
 def load_bronze(spark: SparkSession, root: str, warehouse: str | None = None,
                 max_errors: int | None = None) -> DataFrame:
     """Load the six raw extracts into bronze with quarantine, publish the
@@ -278,7 +300,7 @@ def load_bronze(spark: SparkSession, root: str, warehouse: str | None = None,
     store = TableStore(spark, warehouse or scratch_path(spark, "warehouse"))
     run = RunState(store, new_run_id(), date.today(), datetime.now().replace(microsecond=0))
     stats = stage_bronze(run, read_raw_tables(spark, root).by_name(), max_errors)
-    store.publish(run.written)
+    run.publish()
     return spark.createDataFrame(
         [(s["table_name"], s["rows_read"], s["rows_loaded"], s["rows_rejected"]) for s in stats],
         LOAD_STATS_SCHEMA)
@@ -300,7 +322,7 @@ def load_silver(spark: SparkSession, root: str, warehouse: str | None = None,
     stage_bronze(run, read_raw_tables(spark, root).by_name())
     bronze = {w.table: w for w in run.written if w.layer == "bronze"}
     stats = stage_silver(run, bronze)
-    store.publish(run.written)
+    run.publish()
     return spark.createDataFrame([(s["table_name"], s["rows_in"], s["rows_out"]) for s in stats],
                                  SILVER_STATS_SCHEMA)
 

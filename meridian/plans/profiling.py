@@ -137,9 +137,9 @@ def sample_by_category(fact: DataFrame, products: DataFrame, fraction: float,
                        seed: int) -> DataFrame:
     """Keep each fact row independently with probability ``fraction``.
 
-    The draw is a hash of the row's values, its line tag (``_line``, a
-    per-line random number drawn at the sales scan, so copies differ) and the
-    seed: the same seed selects the same rows on every run and partitioning.
+    The draw is a hash of the row's values, its line tag (``_line``, made of
+    the line's file and place in it, so copies differ) and the seed: the same
+    seed selects the same rows however the files are split among tasks.
     """
     rows = with_product(fact, products, "category")
     bits = F.xxhash64("_line", *FACT_COLUMNS, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
@@ -153,7 +153,7 @@ def sample_sales_by_category(spark: SparkSession, root: str, as_of: date = DEFAU
     from meridian.plans import gold
 
     w = Warehouse.from_root(spark, root, as_of)
-    tagged = w.sales.withColumn("_line", F.rand(seed))
+    tagged = w.sales.withColumn("_line", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     fact = gold.fact_sales(tagged, w.dim_products, w.dim_customers, keep=("_line",))
     return sample_by_category(fact, w.dim_products, fraction, seed)
 

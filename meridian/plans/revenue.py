@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.functions.dates import month_start
+from meridian.functions.dates import completed_years, month_start
 from meridian.plans.gold import STAR_SCHEMA_SQL as _STAR
 from meridian.operators.joins import KEY_LOOKUP_ROW_LIMIT, lookup
 from meridian.plans.model import Warehouse
@@ -223,6 +223,25 @@ def category_seasonality(spark: SparkSession, root: str, as_of: date = DEFAULT_A
     w = Warehouse.from_root(spark, root, as_of)
     return seasonality(w.fact_sales, w.dim_products)
 
+
+def gender_age_revenue(fact: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    age = completed_years("birthday", as_of)
+    band = F.when(age.isNull(), "unknown").when(age < 25, "<25")
+    for low in (25, 35, 45, 55):
+        band = band.when(age < low + 10, f"{low}-{low + 9}")
+    rows = with_customer(fact, customers, "gender", "birthday")
+    return rows.groupBy("gender", band.otherwise("65+").alias("age_band")).agg(
+        F.count_distinct("customer_key").alias("customers"), _sum0("sales_amount").alias("revenue"))
+
+
+def revenue_by_gender_age_band(spark: SparkSession, root: str,
+                               as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Revenue and buying customers by gender and age band at ``as_of``."""
+    w = Warehouse.from_root(spark, root, as_of)
+    return gender_age_revenue(w.fact_sales, w.dim_customers, as_of)
+
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, for the tests.
 
 _FACT_PRODUCT = "fact_sales f left join dim_products p on p.product_key = f.product_key"
@@ -240,6 +259,18 @@ from fact_sales f left join dim_customers c on c.customer_key = f.customer_key
 group by c.country
 """
 
+REVENUE_BY_GENDER_AGE_BAND_SQL = _STAR + f"""
+, aged as (select c.gender, f.customer_key, f.sales_amount,
+                  datesub('year', c.birthday, date '{DEFAULT_AS_OF}') as age
+           from fact_sales f left join dim_customers c on c.customer_key = f.customer_key)
+select gender,
+       case when age is null then 'unknown' when age < 25 then '<25' when age < 35 then '25-34'
+            when age < 45 then '35-44' when age < 55 then '45-54' when age < 65 then '55-64'
+            else '65+' end as age_band,
+       count(distinct customer_key) as customers, coalesce(sum(sales_amount), 0)::bigint as revenue
+from aged group by 1, 2
+"""
+
 REVENUE_BY_MONTH_SQL = _STAR + """
 select cast(date_trunc('month', order_date) as date) as order_month,
        count(distinct order_number) as orders, count(*) as lines,

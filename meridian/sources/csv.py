@@ -5,9 +5,9 @@ position to the declared schema (``enforceSchema``). Empty fields read as
 NULL. Rows that do not parse into the declared types are kept whole in
 ``_corrupt_record`` and quarantined by the load instead of being dropped.
 
-``multiLine`` parsing keeps a carriage return or line break inside a quoted
-value; Spark then reads each file in one task, so large extracts should be
-delivered as many files (a folder per table is read as one source).
+With a known line end a file is split among tasks, and a lone carriage return
+inside a value stays there. Files whose quoted values hold line ends themselves
+need ``line_end=None``; each is then read in one task.
 """
 
 from __future__ import annotations
@@ -32,24 +32,27 @@ EXTRACT_FILES = {
 }
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
+                   line_end: str | None = None) -> DataFrame:
     """A CSV extract with the declared ``schema`` plus ``_corrupt_record``."""
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    return (spark.read.schema(with_corrupt)
+    lines = {"multiLine": True} if line_end is None else {"lineSep": line_end}
+    return (spark.read.schema(with_corrupt).options(**lines)
             .option("header", True).option("enforceSchema", True)
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-            .option("multiLine", True).option("quote", '"').option("escape", '"')
+            .option("quote", '"').option("escape", '"')
             .option("dateFormat", "yyyy-MM-dd")
             .csv(path))
 
 
-def read_csv_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_csv_extracts(spark: SparkSession, folder: str,
+                      line_end: str | None = "\r\n") -> dict[str, DataFrame]:
     return {name: read_typed_csv(spark, f"{folder.rstrip('/')}/{EXTRACT_FILES[name]}",
-                                 RAW_SCHEMAS[name]) for name in SOURCE_TABLES}
+                                 RAW_SCHEMAS[name], line_end) for name in SOURCE_TABLES}
 
 
 def load_csv_extracts(spark: SparkSession, folder: str, warehouse: str,
-                      max_errors: int | None = None) -> DataFrame:
+                      max_errors: int | None = None, line_end: str | None = "\r\n") -> DataFrame:
     """Load the six CSV extracts in ``folder`` into bronze with quarantine
     (over-long and malformed rows) and publish the bronze names; per-source
     read, loaded and rejected counts."""
@@ -58,8 +61,8 @@ def load_csv_extracts(spark: SparkSession, folder: str, warehouse: str,
 
     store = TableStore(spark, warehouse)
     run = jobs.RunState(store, new_run_id(), date.today(), datetime.now().replace(microsecond=0))
-    stats = jobs.stage_bronze(run, read_csv_extracts(spark, folder), max_errors)
-    store.publish(run.written)
+    stats = jobs.stage_bronze(run, read_csv_extracts(spark, folder, line_end), max_errors)
+    run.publish()
     return spark.createDataFrame(
         [(s["table_name"], s["rows_read"], s["rows_loaded"], s["rows_rejected"]) for s in stats],
         jobs.LOAD_STATS_SCHEMA)

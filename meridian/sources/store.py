@@ -14,6 +14,8 @@ stored as one small folder per record so concurrent writers never collide.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -83,11 +85,48 @@ class TableStore:
         self.spark.sql(f"CREATE TABLE {layer}.{table} ({ddl(schema)}) USING parquet "
                        f"LOCATION '{path}'")
 
+    def location(self, layer: str, table: str) -> str | None:
+        """The folder behind a published name; None if there is no such name."""
+        if not self.spark.catalog.tableExists(f"{layer}.{table}"):
+            return None
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{table}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
+    def move_table(self, w: Written, path: str) -> None:
+        """Point an existing name at another folder, in one catalog change."""
+        self.spark.sql(f"ALTER TABLE {w.layer}.{w.table} SET LOCATION '{path}'")
+
     def publish(self, written: list[Written]) -> None:
-        """Point every name at its newly written folder."""
+        """Point every name at its newly written folder. If one fails, the names
+        already moved go back to where they were and new ones are dropped."""
         self.ensure_layers()
-        for w in written:
-            self.define_table(w.layer, w.table, w.schema, w.path)
+        moved: list[tuple[Written, str | None]] = []
+        try:
+            for w in written:
+                before = self.location(w.layer, w.table)
+                moved.append((w, before))
+                if before is None:
+                    self.define_table(w.layer, w.table, w.schema, w.path)
+                else:
+                    self.move_table(w, w.path)
+        except Exception:
+            for w, before in reversed(moved):
+                if before is None:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {w.layer}.{w.table}")
+                elif self.location(w.layer, w.table) != before:
+                    self.move_table(w, before)
+            raise
+
+    @contextmanager
+    def recorded_failure(self, run_id: str, layer: str, table: str) -> Iterator[None]:
+        """Append a failed row to the audit when the step inside raises."""
+        started = datetime.now()
+        try:
+            yield
+        except Exception as exc:
+            self.record(run_id, layer, table, "failed", None, started, datetime.now(),
+                        f"{type(exc).__name__}: {exc}")
+            raise
 
     # writes
     def write(self, df: DataFrame, run_id: str, layer: str, table: str,
@@ -104,17 +143,13 @@ class TableStore:
         measures = metrics or {"rows": F.count(F.lit(1))}
         observation = Observation(f"{layer}.{table}.{uuid.uuid4().hex[:6]}")
         started = datetime.now()
-        try:
+        with self.recorded_failure(run_id, layer, table):
             observed = df.observe(observation, *[c.alias(k) for k, c in measures.items()])
             writer = observed.write.mode("error")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
             values = {k: int(v) for k, v in observation.get.items()}
-        except Exception as exc:
-            self.record(run_id, layer, table, "failed", None, started, datetime.now(),
-                        f"{type(exc).__name__}: {exc}"[:2000])
-            raise
         self.record(run_id, layer, table, "succeeded", values["rows"], started, datetime.now(),
                     None)
         location = f"{path}/{location_suffix}" if location_suffix else path

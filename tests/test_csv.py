@@ -21,8 +21,10 @@ def _write(path: str, text: str) -> str:
     return path
 
 
+@pytest.mark.parametrize("known", [True, False], ids=["split", "whole"])
 @pytest.mark.parametrize("eol", ["\n", "\r\n"], ids=["lf", "crlf"])
-def test_line_endings_quotes_and_rejects(spark, scratch, eol):
+def test_line_endings_quotes_and_rejects(spark, scratch, eol, known):
+    line_end = eol if known else None
     long_name = "x" * 51
     lines = ["ID,CAT,SUBCAT,MAINTENANCE",
              'AA_01,Bikes,"Road, fast",Yes',
@@ -30,7 +32,7 @@ def test_line_endings_quotes_and_rejects(spark, scratch, eol):
              f"AA_03,{long_name},Sub,Yes",
              "AA_04,,Sub,Yes"]
     path = _write(f"{scratch}/cat.csv", eol.join(lines))  # no final line end
-    df = read_typed_csv(spark, path, RAW_SCHEMAS["erp_px_cat_g1v2"])
+    df = read_typed_csv(spark, path, RAW_SCHEMAS["erp_px_cat_g1v2"], line_end)
     rows = {r.id: r for r in df.collect()}
     assert rows["AA_01"].subcat == "Road, fast"
     assert rows["AA_02"].cat == 'Say "hi"' and rows["AA_02"].maintenance == "No\r"

@@ -121,6 +121,46 @@ def test_propensity_beats_chance_on_held_out_buyers(star):
     assert scored and all(0.0 <= r.repeat_probability <= 1.0 for r in scored)
 
 
+def test_propensity_scores_only_buyers_with_one_purchase_day(star):
+    days = {r[0]: r[1] for r in star.fact_sales.groupBy("customer_key")
+            .agg(F.count_distinct("order_date")).collect()}
+    scored = models.repeat_propensity(star.fact_sales, star.dim_customers, star.as_of).collect()
+    assert {days[r.customer_key] for r in scored} == {1}
+
+
+def test_forecast_beats_the_same_months_of_last_year(star):
+    fact = star.fact_sales
+    known, later = fact.where("order_date < '2025-07-01'"), fact.where(
+        "order_date >= '2025-07-01' and order_date < '2025-10-01'")
+    month = F.trunc("order_date", "month")
+    sums = lambda df: {tuple(r)[:2]: float(r[2] or 0) for r in df.join(
+        star.dim_products.select("product_key", "category"), "product_key", "left")
+        .groupBy("category", month).agg(F.sum(F.col("sales_amount").cast("long"))).collect()}
+    actual, past = sums(later), sums(known)
+    ours = {(r.category, r.forecast_month): r.forecast_revenue
+            for r in models.revenue_forecast(known, star.dim_products).collect()}
+    error = lambda guess: sum(abs(guess(k) - v) for k, v in actual.items())
+    assert error(lambda k: ours.get(k, 0)) < error(
+        lambda k: past.get((k[0], k[1].replace(year=k[1].year - 1)), 0))
+
+
+def test_forecast_survives_large_revenue(spark, star):
+    # Made-up months whose revenue a product with month numbers would overflow.
+    fact = star.fact_sales.where("order_date is not null").limit(50) \
+        .withColumn("sales_amount", F.lit(4 * 10 ** 16).cast("long"))
+    assert models.revenue_forecast(fact, star.dim_products).count() > 0
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    first = Counter(profiling.sample_sales_by_category(spark, sf001, seed=11).collect())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert Counter(profiling.sample_sales_by_category(spark, sf001, seed=11).collect()) == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_forecast_covers_next_quarter_per_category(star):
     rows = models.revenue_forecast(star.fact_sales, star.dim_products).collect()
     per_cat = Counter(r.category for r in rows)
@@ -135,3 +175,22 @@ def test_recommendations_are_ranked_top_ten(star):
         by_customer.setdefault(r.customer_key, []).append(r.rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10
                for v in by_customer.values())
+
+
+def test_recommendations_find_held_out_products_as_well_as_popularity(star):
+    # The customers of the test tables buy by popularity alone, so no ranking can beat it.
+    bought = star.fact_sales.where("product_key is not null and customer_key is not null")
+    late = {(r[0], r[1]) for r in bought.where("order_date >= '2025-01-01'")
+            .select("customer_key", "product_key").distinct().collect()}
+    known = bought.where("order_date < '2025-01-01'").cache()
+    recs = models.recommendations(known).collect()
+    top = [r[0] for r in known.groupBy("product_key").count()
+           .orderBy(F.col("count").desc(), "product_key").limit(10).collect()]
+    buyers = {r.customer_key for r in recs}
+    ours = sum((r.customer_key, r.product_key) in late for r in recs)
+    assert ours >= 0.95 * sum((c, p) in late for c in buyers for p in top)
+
+
+def test_size_check_moves_no_rows(spark):
+    from meridian.operators.joins import is_bounded
+    assert is_bounded(spark.range(5), 5) and not is_bounded(spark.range(6), 5)

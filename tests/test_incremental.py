@@ -74,3 +74,19 @@ def test_reloading_one_month_replaces_only_that_month(spark, scratch, sf0001):
     again = {r.order_month: r for r in incremental.month_partition_summary(spark, folder).collect()}
     assert again == full
     assert sum(r.row_count for r in again.values()) == fact.count()
+
+
+def test_emptied_and_undated_months_can_be_reloaded(spark, scratch, sf0001):
+    fact = Warehouse.from_root(spark, sf0001).fact_sales
+    folder = f"{scratch}/fact"
+    months = lambda: {r.order_month: r.row_count
+                      for r in incremental.month_partition_summary(spark, folder).collect()}
+    incremental.write_fact_by_month(fact, folder)
+    full = months()
+    gone = sorted(m for m in full if m is not None)[5]
+    incremental.write_fact_by_month(fact.where("false"), folder, months=[gone])
+    assert months() == {m: n for m, n in full.items() if m != gone}
+    incremental.write_fact_by_month(fact.where("order_date is null").limit(1), folder, months=[None])
+    assert months() == {m: 1 if m is None else n for m, n in full.items() if m != gone}
+    incremental.write_fact_by_month(fact.where("order_date is null"), folder)
+    assert months() == {None: full[None]}

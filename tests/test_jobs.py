@@ -154,3 +154,51 @@ def test_views_may_read_views(spark):
     publish_view(spark, "numbers_view", spark.range(5))
     publish_view(spark, "even_numbers_view", "select id from numbers_view where id % 2 = 0")
     assert [r.id for r in spark.table("even_numbers_view").orderBy("id").collect()] == [0, 2, 4]
+
+
+def _small_extracts(spark, root, folder, last_name):
+    """The extracts of ``root``, with one customer of the given name and no locations."""
+    for name, df in read_raw_tables(spark, root).by_name().items():
+        if name == "crm_cust_info":
+            df = df.where("cst_id is not null").limit(1).withColumn("cst_last_name", F.lit(last_name))
+        if name == "erp_loc_a101":
+            df = df.where("false")
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_empty_and_fully_rejected_extracts_load(spark, scratch, root):
+    folder = _small_extracts(spark, root, f"{scratch}/in", "x" * 51)
+    stats = {r.table_name: tuple(r)[1:] for r in jobs.load_bronze(spark, folder, f"{scratch}/wh").collect()}
+    assert len(stats) == 6
+    assert stats["erp_loc_a101"] == (0, 0, 0)
+    assert stats["crm_cust_info"] == (1, 0, 1)
+    assert spark.table("bronze.crm_cust_info").count() == 0
+    assert spark.table("bronze.bronze_rejects").where("table_name = 'crm_cust_info'").count() == 1
+
+
+def test_too_many_rejects_are_audited_as_a_failure(spark, scratch, root):
+    with pytest.raises(jobs.RejectLimitExceeded):
+        jobs.load_bronze(spark, root, f"{scratch}/wh", max_errors=0)
+    failed = TableStore(spark, f"{scratch}/wh").audit().where("status = 'failed'").collect()
+    assert [r.table_name for r in failed] == [jobs.REJECTS_TABLE]
+    assert failed[0].error_message.startswith("RejectLimitExceeded: ")
+
+
+def test_failed_publish_leaves_every_name_where_it_was(spark, scratch, root, monkeypatch):
+    jobs.load_bronze(spark, root, f"{scratch}/wh")
+    before = {name: spark.table(f"bronze.{name}").inputFiles() for name in SOURCE_TABLES}
+    move, moved = TableStore.move_table, []
+
+    def fail_at_fourth(self, written, path):
+        moved.append(written.table)
+        if len(moved) == 4:
+            raise OSError("the catalog is away")
+        move(self, written, path)
+
+    monkeypatch.setattr(TableStore, "move_table", fail_at_fourth)
+    with pytest.raises(OSError):
+        jobs.load_bronze(spark, root, f"{scratch}/wh")
+    assert {name: spark.table(f"bronze.{name}").inputFiles() for name in SOURCE_TABLES} == before
+    failed = TableStore(spark, f"{scratch}/wh").audit().where("status = 'failed'").collect()
+    assert [r.error_message for r in failed] == ["OSError: the catalog is away"]

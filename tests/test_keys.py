@@ -60,5 +60,5 @@ def test_next_in_group_spread_equals_window(spark, rows, parts):
     order = [F.col("v").asc(), F.col("i").asc()]
     expected = Counter(tuple(r) for r in df.withColumn(
         "nxt", F.lead("v").over(Window.partitionBy("k").orderBy(*order))).collect())
-    spread = next_in_group(df, F.col("k"), order, "v", "nxt", group_limit=2)
+    spread = next_in_group(df, F.col("k"), order, "v", "nxt")
     assert Counter(tuple(r) for r in spread.select("k", "v", "i", "nxt").collect()) == expected

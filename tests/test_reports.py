@@ -70,6 +70,7 @@ REPORTS = [
     (checks.check_product_fanout, checks.CHECK_PRODUCT_FANOUT_SQL),
     (checks.check_fact_references, checks.CHECK_FACT_REFERENCES_SQL),
     (checks.check_fact_grain, checks.CHECK_FACT_GRAIN_SQL),
+    (revenue.revenue_by_gender_age_band, revenue.REVENUE_BY_GENDER_AGE_BAND_SQL),
     (jobs.load_bronze, jobs.LOAD_BRONZE_SQL),
     (jobs.load_silver, jobs.LOAD_SILVER_SQL),
     (jobs.refresh_warehouse, jobs.REFRESH_WAREHOUSE_SQL),
