@@ -18,10 +18,10 @@ The steps, none of which gathers a group in one place:
    table bucket with; links are confirmed on the full sets.
 4. Buckets may still hold members of different components. Shingles that no
    other such member has bound how similar a document can be to any of them,
-   which rules out nearly all: documents that merely share a passage, and copies
-   with too many changes. The others are compared first with the most central
-   member of the bucket, then with all members of other components, so no link
-   is missed.
+   and so do their distances from a common leader. This rules out most: documents
+   that merely share a passage, and copies with too many changes. The others are compared first with the most central
+   member of the bucket, then with all members of other components that share
+   four tables with them, as pairs of similarity 0.8 do with probability 0.999.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ from meridian.llm.shingles import MinHasher, shingle_set
 from meridian.operators.graph import connected_components
 from meridian.operators.joins import broadcast_if_bounded
 
+_SHARED_TABLES = 4
+
 
 def _sketch(batches: Iterator[pa.RecordBatch], words: int, side: int,
             depth: int) -> Iterator[pa.RecordBatch]:
@@ -68,30 +70,32 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, side: int,
 
 def _similar(batches: Iterator[pa.RecordBatch], words: int,
              percent: int) -> Iterator[pa.RecordBatch]:
-    """The (a, b) of (a, b, text_a, text_b) rows whose full sets are similar."""
+    """(a, b, apart, linked) of (a, b, text_a, text_b) rows: the Jaccard distance
+    of the full sets, and whether they are similar enough."""
     last, first = None, np.zeros(0, np.uint64)
     for batch in batches:
-        keep = []
+        apart, linked = [], []
         for text_a, text_b in zip(batch.column(2), batch.column(3), strict=True):
             text = text_a.as_py()
             if text != last:
                 last, first = text, shingle_set(text, words)
             second = shingle_set(text_b.as_py(), words)
-            small, large = sorted((len(first), len(second)))
-            shared = 0
-            if 100 * small >= percent * large:
-                shared = small + large - len(np.unique(np.concatenate((first, second))))
-            keep.append(shared > 0 and 100 * shared >= percent * (small + large - shared))
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            union = len(np.unique(np.concatenate((first, second))))
+            shared = len(first) + len(second) - union
+            apart.append(1 - shared / max(union, 1))
+            linked.append(shared > 0 and 100 * shared >= percent * union)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:2], pa.array(apart, pa.float64()), pa.array(linked, pa.bool_())],
+            ["a", "b", "apart", "linked"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose texts are similar, written out."""
+def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) with what ``_similar`` says of their texts, written out."""
     kind = texts.schema["id"].dataType.simpleString()
     side = [texts.select(F.col("id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
     both = pairs.join(side[1], "b").join(side[0], "a").select("a", "b", "text_a", "text_b")
     return saved(both.mapInArrow(partial(_similar, words=words, percent=percent),
-                                 f"a {kind}, b {kind}"), "links")
+                                 f"a {kind}, b {kind}, apart double, linked boolean"), "compared")
 
 
 def _pair(left: str, right: str) -> list:
@@ -139,9 +143,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # An id with several texts joins the groups of all of them.
     repeated = sketches.groupBy("id").count().where("count > 1").select("id")
     own = shown.join(repeated, "id").where("id != node").select(*_pair("node", "id")).distinct()
-    links = _confirmed(stars, texts, words, percent).union(own)
-    groups = _components(links)
-    groups = _merge_rest(members, links, groups, texts, words, percent)
+    stars = _compared(stars, texts, words, percent)
+    groups = _merge_rest(members, stars, stars.where("linked").select("a", "b").union(own),
+                         texts, words, percent)
 
     placed = shown.groupBy("id").agg(F.min("node").alias("node")) \
         .join(groups.withColumnRenamed("id", "node"), "node", "left") \
@@ -180,10 +184,15 @@ def _shareable(members: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                  .select("id", (F.col("n") - F.coalesce("own", F.lit(0))).alias("most")), "shareable")
 
 
-def _merge_rest(members: DataFrame, links: DataFrame, groups: DataFrame, texts: DataFrame,
+def _merge_rest(members: DataFrame, stars: DataFrame, links: DataFrame, texts: DataFrame,
                 words: int, percent: int) -> DataFrame:
-    """``groups`` after also comparing bucket members of different components."""
-    shareable = None
+    """The components of ``links`` and of further links between bucket members
+    that are in different components so far. ``stars`` are the comparisons made."""
+    groups, shareable = _components(links), None
+    # How far each document is from its leader; leaders are their own.
+    known = stars.select(F.col("b").alias("id"), F.col("a").alias("hub"), "apart")
+    leaders = stars.select("a").distinct().join(known, F.col("a") == F.col("id"), "left_anti")
+    known = known.union(leaders.select("a", "a", F.lit(0.0)))
     for everyone in (False, True):
         placed = members.select("key", "id", "n").join(groups, "id", "left") \
             .select("key", "id", "n", F.coalesce("component", "id").alias("own"))
@@ -198,19 +207,31 @@ def _merge_rest(members: DataFrame, links: DataFrame, groups: DataFrame, texts:
         # Similarity s of sets of n and m needs s / (1 + s) * (n + m) shared elements.
         able = mixed.join(shareable, "id") \
             .where((100 + percent) * F.col("most") >= percent * (F.col("n") + F.col("least")))
-        others = able.select("key", F.col("id").alias("other"), F.col("own").alias("theirs"),
-                             F.col("n").alias("size"), F.col("most").alias("limit"))
+        able = able.join(known, "id", "left")
+        enough = (100 + percent) * F.least("most", "limit") >= percent * (F.col("n") + F.col("size"))
         if everyone:
-            able = able.where("own != first")
+            others = able.select("key", F.col("id").alias("other"), F.col("own").alias("theirs"),
+                                 F.col("n").alias("size"), F.col("most").alias("limit"),
+                                 F.col("hub").alias("their_hub"), F.col("apart").alias("away"))
+            # Jaccard distance keeps the triangle inequality: two documents are at
+            # least as far apart as their distances from a common leader differ.
+            near = (F.col("hub") != F.col("their_hub")) \
+                | (F.abs(F.col("apart") - F.col("away")) <= 1 - percent / 100 + 1e-9)
+            pairs = able.where("own != first").join(others, "key") \
+                .where((F.col("own") != F.col("theirs")) & enough & F.coalesce(near, F.lit(True))) \
+                .groupBy(*_pair("id", "other")).count().where(F.col("count") >= _SHARED_TABLES)
         else:
-            # The member with the fewest shingles of its own is the most central one.
-            lead = able.groupBy("key").agg(F.min(F.struct(F.col("n") - F.col("most"), "id")).alias("lead"))
-            others = others.join(lead.select("key", F.col("lead.id").alias("lead")), "key") \
-                .where("other = lead")
-        enough = (100 + percent) * F.least("most", "limit") >= percent * (F.col("n") + F.col("size"))
-        pairs = able.join(others, "key").where((F.col("own") != F.col("theirs")) & enough) \
-            .select(*_pair("id", "other")).distinct()
-        more = _confirmed(pairs, texts, words, percent)
+            # The member with the fewest shingles of its own is the most central
+            # one; each document is compared with the most central of all its buckets.
+            lead = able.groupBy("key").agg(F.min(F.struct(
+                (F.col("n") - F.col("most")).alias("alone"), F.col("id").alias("other"),
+                F.col("own").alias("theirs"), F.col("n").alias("size"),
+                F.col("most").alias("limit"))).alias("lead")).select("key", "lead.*")
+            pairs = able.join(lead, "key").where((F.col("own") != F.col("theirs")) & enough) \
+                .groupBy("id").agg(F.min(F.struct("alone", "other")).alias("lead")) \
+                .select(*_pair("id", "lead.other")).distinct()
+        pairs = pairs.select("a", "b")
+        more = _compared(pairs, texts, words, percent).where("linked").select("a", "b")
         if not more.isEmpty():
             links = links.union(more)
             groups = _components(links)
