@@ -18,20 +18,23 @@ The steps, none of which gathers a group in one place:
    table bucket with; links are confirmed on the full sets.
 4. Buckets may still hold members of different components. Shingles that no
    other such member has bound how similar a document can be to any of them,
-   and so do their distances from a common leader. This rules out most: documents
-   that merely share a passage, and copies with too many changes. The others are compared first with the most central
-   member of the bucket, then with all members of other components that share
-   four tables with them, as pairs of similarity 0.8 do with probability 0.999.
+   which rules out most that merely share a passage. The others are compared
+   first with the most central member of the bucket, then with the members of
+   other components that share four tables with them, as pairs of similarity
+   0.8 do with probability 0.999. Here the leader that both were compared with
+   in step 3 gives a second bound (``_within_reach``), which rules out most
+   copies of one text with too many changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from operator import add, mul
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.scratch import ID_BROADCAST_ROWS, saved, without_ids
@@ -70,11 +73,11 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, side: int,
 
 def _similar(batches: Iterator[pa.RecordBatch], words: int,
              percent: int) -> Iterator[pa.RecordBatch]:
-    """(a, b, apart, linked) of (a, b, text_a, text_b) rows: the Jaccard distance
-    of the full sets, and whether they are similar enough."""
+    """(a, b, shared, linked) of (a, b, text_a, text_b) rows: how many shingles the
+    full sets share, and whether they are similar enough."""
     last, first = None, np.zeros(0, np.uint64)
     for batch in batches:
-        apart, linked = [], []
+        both, linked = [], []
         for text_a, text_b in zip(batch.column(2), batch.column(3), strict=True):
             text = text_a.as_py()
             if text != last:
@@ -82,11 +85,11 @@ def _similar(batches: Iterator[pa.RecordBatch], words: int,
             second = shingle_set(text_b.as_py(), words)
             union = len(np.unique(np.concatenate((first, second))))
             shared = len(first) + len(second) - union
-            apart.append(1 - shared / max(union, 1))
+            both.append(shared)
             linked.append(shared > 0 and 100 * shared >= percent * union)
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:2], pa.array(apart, pa.float64()), pa.array(linked, pa.bool_())],
-            ["a", "b", "apart", "linked"])
+            [*batch.columns[:2], pa.array(both, pa.int64()), pa.array(linked, pa.bool_())],
+            ["a", "b", "shared", "linked"])
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -95,7 +98,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     side = [texts.select(F.col("id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
     both = pairs.join(side[1], "b").join(side[0], "a").select("a", "b", "text_a", "text_b")
     return saved(both.mapInArrow(partial(_similar, words=words, percent=percent),
-                                 f"a {kind}, b {kind}, apart double, linked boolean"), "compared")
+                                 f"a {kind}, b {kind}, shared long, linked boolean"), "compared")
 
 
 def _pair(left: str, right: str) -> list:
@@ -144,8 +147,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeated = sketches.groupBy("id").count().where("count > 1").select("id")
     own = shown.join(repeated, "id").where("id != node").select(*_pair("node", "id")).distinct()
     stars = _compared(stars, texts, words, percent)
-    groups = _merge_rest(members, stars, stars.where("linked").select("a", "b").union(own),
-                         texts, words, percent)
+    groups = _merge_rest(members, sketches, stars, stars.where("linked").select("a", "b").union(own),
+                         texts, words, percent, side)
 
     placed = shown.groupBy("id").agg(F.min("node").alias("node")) \
         .join(groups.withColumnRenamed("id", "node"), "node", "left") \
@@ -170,7 +173,7 @@ def _shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
                  pa.array(np.concatenate(found[low:high])[skip:skip + len(part)])], ["id", "shingle"])
 
 
-def _shareable(members: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+def _shareable(members: DataFrame, sizes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """(id, most): how many shingles of each member another member has as well.
     No member can share more than that with any other."""
     ids = broadcast_if_bounded(saved(members.select("id").distinct(), "ids"), ID_BROADCAST_ROWS)
@@ -179,59 +182,96 @@ def _shareable(members: DataFrame, texts: DataFrame, words: int) -> DataFrame:
         .mapInArrow(partial(_shingles, words=words), f"id {kind}, shingle long")
     own = shingles.groupBy("shingle").agg(F.count("id").alias("times"), F.min("id").alias("id")) \
         .where("times = 1").groupBy("id").agg(F.count("shingle").alias("own"))
-    sizes = members.groupBy("id").agg(F.max("n").alias("n"))
-    return saved(sizes.join(own, "id", "left")
-                 .select("id", (F.col("n") - F.coalesce("own", F.lit(0))).alias("most")), "shareable")
-
-
-def _merge_rest(members: DataFrame, stars: DataFrame, links: DataFrame, texts: DataFrame,
-                words: int, percent: int) -> DataFrame:
+    return saved(sizes.join(ids, "id", "left_semi").join(own, "id", "left")
+                 .select("id", (F.col("total") - F.coalesce("own", F.lit(0))).alias("most")), "shareable")
+
+
+def _leaders(stars: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(id, hub, held): the leader each document was compared with and how many
+    shingles they share. Leaders are their own; ids with several texts have none."""
+    single = sizes.where("texts = 1")
+    known = stars.select(F.col("b").alias("id"), F.col("a").alias("hub"), F.col("shared").alias("held"))
+    first = stars.select(F.col("a").alias("id")).distinct().join(known, "id", "left_anti")
+    return known.union(first.join(single, "id").select("id", "id", "total")) \
+        .join(single.select("id"), "id", "left_semi") \
+        .join(single.select(F.col("id").alias("hub")), "hub", "left_semi").select("id", "hub", "held")
+
+
+def _within_reach(percent: int) -> Column:
+    """Whether two documents with a common leader can be similar enough.
+
+    What they share lies within the leader, where it is at most what either
+    has of it, or outside, where it is at most what either has in common with
+    any other member. Similarity s of sets of n and m needs s / (1 + s) * (n + m)."""
+    inside = F.least("held", "their_held")
+    outside = F.least(F.col("most") - F.col("held"), F.col("their_most") - F.col("their_held"))
+    reached = (100 + percent) * (inside + outside) >= percent * (F.col("n") + F.col("their_n"))
+    return F.coalesce((F.col("hub") != F.col("their_hub")) | reached, F.lit(True))
+
+
+def _rest_pairs(able: DataFrame, sketches: DataFrame, side: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents in different components that share enough tables.
+
+    A pair shares as many tables as it has equal left keys times equal right
+    keys. Documents meet in the buckets of their left keys, and each pair is
+    made once, in the first bucket that it shares."""
+    rows = able.join(sketches.select("id", "n", "left", "right"), ["id", "n"]) \
+        .select("*", F.posexplode("left").alias("at", "part"))
+    first = rows.groupBy("at", "part").agg(F.min("own").alias("first"), F.max("own").alias("last")) \
+        .where("first < last").drop("last")
+    others = rows.select("at", "part", *[F.col(c).alias(f"their_{c}") for c in able.columns],
+                         F.col("left").alias("their_left"), F.col("right").alias("their_right"))
+    same = {c: [F.col(c)[i] == F.col(f"their_{c}")[i] for i in range(side)]
+            for c in ("left", "right")}
+    tables = reduce(mul, [reduce(add, [x.cast("int") for x in found]) for found in same.values()])
+    once = F.coalesce(*[F.when(x, i) for i, x in enumerate(same["left"])]) == F.col("at")
+    fits = (100 + percent) * F.least("most", "their_most") >= percent * (F.col("n") + F.col("their_n"))
+    return rows.join(first, ["at", "part"]).where("own != first").join(others, ["at", "part"]) \
+        .where((F.col("own") != F.col("their_own"))
+               & ((F.col("their_own") == F.col("first")) | (F.col("id") < F.col("their_id")))
+               & fits & _within_reach(percent) & once & (tables >= _SHARED_TABLES)) \
+        .select(*_pair("id", "their_id"))
+
+
+def _central_pairs(able: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each document and the most central member of all its
+    buckets, the one with the fewest shingles of its own."""
+    lead = able.groupBy("key").agg(F.min(F.struct(
+        (F.col("n") - F.col("most")).alias("alone"), F.col("id").alias("other"),
+        F.col("own").alias("theirs"), F.col("n").alias("size"),
+        F.col("most").alias("limit"))).alias("lead")).select("key", "lead.*")
+    fits = (100 + percent) * F.least("most", "limit") >= percent * (F.col("n") + F.col("size"))
+    return able.join(lead, "key").where((F.col("own") != F.col("theirs")) & fits) \
+        .groupBy("id").agg(F.min(F.struct("alone", "other")).alias("lead")) \
+        .select(*_pair("id", "lead.other"))
+
+
+def _merge_rest(members: DataFrame, sketches: DataFrame, stars: DataFrame, links: DataFrame,
+                texts: DataFrame, words: int, percent: int, side: int) -> DataFrame:
     """The components of ``links`` and of further links between bucket members
     that are in different components so far. ``stars`` are the comparisons made."""
     groups, shareable = _components(links), None
-    # How far each document is from its leader; leaders are their own.
-    known = stars.select(F.col("b").alias("id"), F.col("a").alias("hub"), "apart")
-    leaders = stars.select("a").distinct().join(known, F.col("a") == F.col("id"), "left_anti")
-    known = known.union(leaders.select("a", "a", F.lit(0.0)))
+    sizes = sketches.groupBy("id").agg(F.sum("n").alias("total"), F.count("n").alias("texts"))
     for everyone in (False, True):
         placed = members.select("key", "id", "n").join(groups, "id", "left") \
             .select("key", "id", "n", F.coalesce("component", "id").alias("own"))
         heads = placed.groupBy("key").agg(
             F.min("own").alias("first"), F.max("own").alias("last"),
-            F.min("n").alias("least")).where("first < last").drop("last")
+            F.min("n").alias("least")).where("first < last").select("key", "least")
         mixed = saved(placed.join(heads, "key"), "mixed")
         if mixed.isEmpty():
             return groups
         if shareable is None:
-            shareable = _shareable(mixed, texts, words)
-        # Similarity s of sets of n and m needs s / (1 + s) * (n + m) shared elements.
+            shareable = _shareable(mixed, sizes, texts, words)
         able = mixed.join(shareable, "id") \
             .where((100 + percent) * F.col("most") >= percent * (F.col("n") + F.col("least")))
-        able = able.join(known, "id", "left")
-        enough = (100 + percent) * F.least("most", "limit") >= percent * (F.col("n") + F.col("size"))
         if everyone:
-            others = able.select("key", F.col("id").alias("other"), F.col("own").alias("theirs"),
-                                 F.col("n").alias("size"), F.col("most").alias("limit"),
-                                 F.col("hub").alias("their_hub"), F.col("apart").alias("away"))
-            # Jaccard distance keeps the triangle inequality: two documents are at
-            # least as far apart as their distances from a common leader differ.
-            near = (F.col("hub") != F.col("their_hub")) \
-                | (F.abs(F.col("apart") - F.col("away")) <= 1 - percent / 100 + 1e-9)
-            pairs = able.where("own != first").join(others, "key") \
-                .where((F.col("own") != F.col("theirs")) & enough & F.coalesce(near, F.lit(True))) \
-                .groupBy(*_pair("id", "other")).count().where(F.col("count") >= _SHARED_TABLES)
+            able = able.select("id", "n", "own", "most").distinct() \
+                .join(_leaders(stars, sizes), "id", "left")
+            pairs = _rest_pairs(able, sketches, side, percent)
         else:
-            # The member with the fewest shingles of its own is the most central
-            # one; each document is compared with the most central of all its buckets.
-            lead = able.groupBy("key").agg(F.min(F.struct(
-                (F.col("n") - F.col("most")).alias("alone"), F.col("id").alias("other"),
-                F.col("own").alias("theirs"), F.col("n").alias("size"),
-                F.col("most").alias("limit"))).alias("lead")).select("key", "lead.*")
-            pairs = able.join(lead, "key").where((F.col("own") != F.col("theirs")) & enough) \
-                .groupBy("id").agg(F.min(F.struct("alone", "other")).alias("lead")) \
-                .select(*_pair("id", "lead.other")).distinct()
-        pairs = pairs.select("a", "b")
-        more = _compared(pairs, texts, words, percent).where("linked").select("a", "b")
+            pairs = _central_pairs(able, percent)
+        more = _compared(pairs.distinct(), texts, words, percent).where("linked").select("a", "b")
         if not more.isEmpty():
             links = links.union(more)
             groups = _components(links)
