@@ -109,7 +109,7 @@ def _components(links: DataFrame) -> DataFrame:
     """(id, component) of every document that has a link."""
     members = links.select(F.col("b").alias("id"), F.col("a").alias("leader")) \
         .union(links.select("a", "a"))
-    return saved(connected_components(members, "id", "leader"), "components")
+    return connected_components(members, "id", "leader")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
