@@ -56,3 +56,17 @@ def ntile_of_rank(rank: Column, total: Column, buckets: int) -> Column:
     in_big = F.floor((rank - 1) / (size + 1)) + 1
     in_small = extra + F.floor((rank - big_rows - 1) / size) + 1
     return F.when(rank <= big_rows, in_big).otherwise(in_small).cast("int")
+
+
+def running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str, total: str) -> DataFrame:
+    """``df`` with ``name``, the sum of ``value`` up to and including the row in
+    ``order``, and ``total``, the sum over all rows. No task holds all rows."""
+    tagged = _positioned(df, order)
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = tagged.groupBy(_PART).agg(F.sum(value).alias("_sum")).select(
+        _PART, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_sum").over(everything).alias(total))
+    local = Window.partitionBy(_PART).orderBy(_MONO).rowsBetween(Window.unboundedPreceding, 0)
+    return tagged.withColumn("_local", F.sum(value).over(local)).join(F.broadcast(offsets), _PART) \
+        .select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name), total)

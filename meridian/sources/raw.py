@@ -6,11 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meridian.sources.schemas import RAW_SCHEMAS, SOURCE_TABLES
+from meridian.sources.schemas import RAW_SCHEMAS, SIDE_SCHEMAS, SOURCE_TABLES
+
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw extract with its declared schema (``{root}/{name}.parquet``)."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """One CRM or ERP extract with its declared schema (``{root}/{name}.parquet``)."""
+    schema = (RAW_SCHEMAS | SIDE_SCHEMAS)[name]
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)

@@ -47,6 +47,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "erp_px_cat_g1v2": _struct("id string, cat string, subcat string, maintenance string"),
 }
 
+# Further tables of the CRM that reports read and the warehouse load does not.
+SIDE_SCHEMAS: dict[str, T.StructType] = {
+    "crm_price_list": _struct("prd_id bigint, list_price int"),
+    "crm_order_arrivals": _struct("sls_ord_num string, arrived_at timestamp_ntz"),
+}
+
 LOAD_TIME = T.StructField("dwh_create_date", T.TimestampNTZType(), True)
 
 

@@ -9,13 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-from meridian.sources.schemas import SOURCE_TABLES
+from meridian.sources.schemas import SIDE_SCHEMAS, SOURCE_TABLES
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:
-        for name in SOURCE_TABLES:
+        for name in (*SOURCE_TABLES, *SIDE_SCHEMAS):
             con.execute(f"create view {name} as select * from read_parquet('{root}/{name}.parquet')")
         cur = con.execute(sql)
         columns = [d[0] for d in cur.description]

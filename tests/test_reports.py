@@ -7,7 +7,18 @@ import os
 
 import pytest
 
-from meridian.plans import checks, customers, gold, incremental, jobs, operations, profiling, revenue
+from meridian.plans import (
+    arrivals,
+    assortment,
+    checks,
+    customers,
+    gold,
+    incremental,
+    jobs,
+    operations,
+    profiling,
+    revenue,
+)
 from tests.oracle import assert_same_rows
 
 REPORTS = [
@@ -71,6 +82,11 @@ REPORTS = [
     (checks.check_fact_references, checks.CHECK_FACT_REFERENCES_SQL),
     (checks.check_fact_grain, checks.CHECK_FACT_GRAIN_SQL),
     (revenue.revenue_by_gender_age_band, revenue.REVENUE_BY_GENDER_AGE_BAND_SQL),
+    (arrivals.late_arriving_orders, arrivals.LATE_ARRIVING_ORDERS_SQL),
+    (arrivals.month_end_revenue_revisions, arrivals.MONTH_END_REVENUE_REVISIONS_SQL),
+    (assortment.outlier_sales_lines, assortment.OUTLIER_SALES_LINES_SQL),
+    (assortment.product_abc_classes, assortment.PRODUCT_ABC_CLASSES_SQL),
+    (assortment.price_changes_by_product, assortment.PRICE_CHANGES_BY_PRODUCT_SQL),
     (jobs.load_bronze, jobs.LOAD_BRONZE_SQL),
     (jobs.load_silver, jobs.LOAD_SILVER_SQL),
     (jobs.refresh_warehouse, jobs.REFRESH_WAREHOUSE_SQL),
