@@ -9,6 +9,7 @@ unpartitioned window.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,17 +77,20 @@ def rfm(fact: DataFrame, as_of: date) -> DataFrame:
     per = per.checkpoint(eager=True)
     total = F.lit(per.count())
     scores = {
-        "r_score": [F.col("recency_days").desc(), F.col("customer_key").asc()],
-        "f_score": [F.col("frequency").asc(), F.col("customer_key").asc()],
-        "m_score": [F.col("monetary").asc(), F.col("customer_key").asc()],
+        "r_score": F.col("recency_days").desc(),
+        "f_score": F.col("frequency").asc(),
+        "m_score": F.col("monetary").asc(),
     }
-    result = per
-    for name, order in scores.items():
-        ranked = assign_surrogate_key(per.select("customer_key", "recency_days", "frequency",
-                                                 "monetary"), order, "_rank")
-        result = result.join(ranked.select("customer_key",
-                                           ntile_of_rank(F.col("_rank"), total, 5).alias(name)),
-                             "customer_key")
+    measures = dict(zip(scores, ("recency_days", "frequency", "monetary"), strict=True))
+    ranks = reduce(DataFrame.union, [
+        assign_surrogate_key(per.select("customer_key", measures[name]),
+                             [order, F.col("customer_key").asc()], "_rank")
+        .select("customer_key", F.lit(name).alias("_score"), "_rank")
+        for name, order in scores.items()])
+    quintile = ntile_of_rank(F.col("_rank"), total, 5)
+    scored = ranks.groupBy("customer_key").agg(
+        *[F.max(F.when(F.col("_score") == name, quintile)).alias(name) for name in scores])
+    result = per.join(scored, "customer_key")
     return result.select("customer_key", F.col("recency_days").cast("int"), "frequency",
                          "monetary", "r_score", "f_score", "m_score")
 
