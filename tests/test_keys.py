@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from meridian.operators.keys import assign_surrogate_key, ntile_of_rank
+from meridian.operators.keys import assign_surrogate_key, ntile_of_rank, running_sum
 
 ROWS = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)),
                           st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))),
@@ -62,3 +62,19 @@ def test_next_in_group_spread_equals_window(spark, rows, parts):
         "nxt", F.lead("v").over(Window.partitionBy("k").orderBy(*order))).collect())
     spread = next_in_group(df, F.col("k"), order, "v", "nxt")
     assert Counter(tuple(r) for r in spread.select("k", "v", "i", "nxt").collect()) == expected
+
+
+def test_running_sum_equals_a_loop_over_sorted_rows(spark):
+    rows = [(i, (i * 37) % 11) for i in range(500)]
+    frame = spark.createDataFrame(rows, "id long, amount long").repartition(7)
+    summed = running_sum(frame, [F.col("amount").desc(), F.col("id")], "amount", "reached", "total")
+    reached, expected = 0, {}
+    for i, amount in sorted(rows, key=lambda r: (-r[1], r[0])):
+        reached += amount
+        expected[i] = (reached, sum(a for _, a in rows))
+    assert {r.id: (r.reached, r.total) for r in summed.collect()} == expected
+
+
+def test_running_sum_of_no_rows(spark):
+    empty = spark.createDataFrame([], "id long, amount long")
+    assert running_sum(empty, [F.col("id")], "amount", "reached", "total").count() == 0
