@@ -6,7 +6,7 @@ join, so a product on a tenth of all lines is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions import fold_key, product_number_of_key
@@ -17,13 +17,22 @@ from meridian.plans.silver import SILVER_SALES_SQL, cleansed_sales
 from meridian.sources.raw import read_source
 
 
-def outlier_lines(sales: DataFrame, factor: int = 100) -> DataFrame:
-    """Lines with at least ``factor`` (1 or more) times the product's usual
-    quantity, its lower median over lines with a quantity above 0."""
-    usual = sales.where(F.col("sls_prd_key").isNotNull() & (F.col("sls_quantity") > 0)) \
-        .groupBy(fold_key("sls_prd_key").alias("_product")) \
-        .agg(F.expr("percentile_disc(0.5) within group (order by sls_quantity)").cast("int")
+OUTLIER_FACTOR = 100
+
+
+def usual_quantities(lines: DataFrame, product: Column, quantity: str) -> DataFrame:
+    """(_product, usual_quantity): each product's lower median quantity over
+    lines with a quantity above 0."""
+    return lines.where(product.isNotNull() & (F.col(quantity) > 0)) \
+        .groupBy(product.alias("_product")) \
+        .agg(F.expr(f"percentile_disc(0.5) within group (order by {quantity})").cast("int")
              .alias("usual_quantity"))
+
+
+def outlier_lines(sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """Lines with at least ``factor`` (1 or more) times the product's usual
+    quantity."""
+    usual = usual_quantities(sales, fold_key("sls_prd_key"), "sls_quantity")
     # Usual quantities are 1 or more, so smaller lines can't be outliers.
     large = sales.where(F.col("sls_quantity") >= factor) \
         .withColumn("_product", fold_key("sls_prd_key"))

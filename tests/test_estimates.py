@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,6 +152,19 @@ def test_forecast_survives_large_revenue(spark, star):
     assert models.revenue_forecast(fact, star.dim_products).count() > 0
 
 
+def test_forecast_leaves_out_mistaken_lines_only(spark):
+    # Made-up sales: ten lines a month, and in most months one keying error.
+    products = spark.createDataFrame([(1, "Bikes")], "product_key int, category string")
+    lines = [(1, date(2022 + m // 12, m % 12 + 1, 5), 1, 100 + 40 * m) for m in range(36) for _ in range(10)]
+    errors = [(1, date(2022 + m // 12, m % 12 + 1, 9), 10 ** 6, 10 ** 8) for m in range(36) if m % 4]
+    schema = "product_key int, order_date date, quantity int, sales_amount long"
+    forecast = lambda rows: {r.forecast_month: r.forecast_revenue for r in models.revenue_forecast(
+        spark.createDataFrame(rows, schema), products).collect()}
+    clean = forecast(lines)
+    assert clean == pytest.approx(forecast(lines + errors))
+    assert clean[date(2025, 1, 1)] == pytest.approx(10 * (100 + 40 * 36))
+
+
 def test_sample_does_not_depend_on_file_splits(spark, sf001):
     first = Counter(profiling.sample_sales_by_category(spark, sf001, seed=11).collect())
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
