@@ -4,8 +4,8 @@ Targets say what share of the tokens each source, each language and each topic
 should have. Token counts per (source, language, topic) cell are scaled to one
 set of targets after the other until all hold; a cell's fitted share over its
 actual one tells how strongly to sample its documents. All strengths are scaled
-until a given share of the tokens is kept; a cell that would have to be repeated
-for that is kept whole.
+by one factor, so that a given share of the tokens is kept and the targets still
+hold; documents of a cell that has too few tokens for its share are repeated.
 
 The texts are read once to count tokens. The fitting runs on the cells, as
 window sums that Spark distributes; one cell table is joined back.
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meridian.llm.scratch import saved, without_ids
+from meridian.llm.scratch import saved
 
 _SWEEPS_AT_ONCE = 4
 _TOLERANCE = 0.001
@@ -66,52 +66,69 @@ def fit_cells(cells: DataFrame, targets: dict[str, DataFrame], most_sweeps: int
     return fitted.select(*cells.columns, "weight")
 
 
-def _scale(fitted: DataFrame, keep: float) -> float:
-    """The factor for weight / tokens by which the share ``keep`` of all tokens
-    is expected to stay, when no cell can give more than it has."""
-    scale = 0.0
-    while True:
-        full = F.col("weight") * scale >= F.col("tokens")
-        total, given, rest = fitted.agg(
-            F.sum("tokens"), F.sum(F.when(full, F.col("tokens")).otherwise(0)),
-            F.sum(F.when(full, 0.0).otherwise(F.col("weight")))).first()
-        wanted = keep * (total or 0) - (given or 0)
-        if not rest or wanted / rest <= scale * (1 + 1e-9):
-            return scale
-        scale = wanted / rest
+def _cell_rates(counted: DataFrame, names: list[str], power: float, keep: float) -> DataFrame:
+    """(``_`` and name for each of ``names``, _rate): the expected copies of a
+    document of each cell, by which the share ``keep`` of all tokens stays."""
+    cells = saved(counted.groupBy(*names).agg(F.sum("n_tokens").alias("tokens")), "cells")
+    fitted = fit_cells(cells, {d: tempered_targets(cells, d, power) for d in names})
+    scale = fitted.agg((keep * F.sum("tokens") / F.sum("weight")).alias("_scale"))
+    return saved(fitted.join(F.broadcast(scale)).select(
+        *[F.col(d).alias(f"_{d}") for d in names],
+        (F.col("weight") / F.col("tokens") * F.col("_scale")).alias("_rate")), "rates")
+
+
+def _with_copies(rows: DataFrame, rates: DataFrame, names: list[str], worded: Column) -> DataFrame:
+    """``rows`` (``names``, draw) with their rate and number of copies."""
+    same = F.lit(True)
+    for d in names:
+        same = same & F.col(d).eqNullSafe(F.col(f"_{d}"))
+    rate = F.when(worded, F.coalesce("_rate", F.lit(0.0))).otherwise(0.0)
+    whole = F.floor("rate")
+    return rows.join(rates, same, "left").withColumn("rate", rate).withColumn(
+        "copies", (whole + (F.col("draw") < F.col("rate") - whole).cast("int")).cast("int"))
+
+
+def _draw(id_col: str, text_col: str, seed: int) -> Column:
+    """A number from 0 to 1 by the id, or by the text of a row without one."""
+    key = F.when(F.col(id_col).isNull(), F.xxhash64(F.col(text_col), F.lit(seed))) \
+        .otherwise(F.xxhash64(F.col(id_col), F.lit(seed)))
+    return F.pmod(key, F.lit(1 << 40)) / float(1 << 40)
+
+
+def _counted(docs: DataFrame, id_col: str, text_col: str, dims: tuple[str, str], seed: int) -> DataFrame:
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return saved(docs.select(
+        F.col(id_col), *[F.col(d) for d in dims], text_topic(text).alias("topic"),
+        F.regexp_count(text, F.lit(r"[^ \t-\r]+")).cast("long").alias("n_tokens"),
+        _draw(id_col, text_col, seed).alias("draw")), "words")
 
 
 def sampling_rates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    dims: tuple[str, str] = ("source", "lang"), power: float = 0.7,
                    keep: float = 0.5, seed: int = 7) -> DataFrame:
-    """A row per document: id, source, language, topic, n_tokens, rate, kept.
+    """A row per document: id, source, language, topic, n_tokens, rate, copies, kept.
 
-    Tokens are counted as words. ``rate`` is the probability of being kept;
-    ``kept`` follows from a hash of id and seed, so a repeated run keeps the same
+    Tokens are counted as words. ``rate`` is the expected number of copies, above
+    1 where the targets ask for more than there is; ``copies`` is the number
+    drawn, one of the two whole numbers around it, and ``kept`` says whether it
+    is above 0. The draw is a hash of id and seed, so a repeated run keeps the same
     documents and repeated rows share their fate. NULL sources and languages are values like others.
     Documents without words (NULL, empty) weigh nothing and have rate 0."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    counted = saved(docs.select(
-        F.col(id_col), *[F.col(d) for d in dims], text_topic(text).alias("topic"),
-        F.regexp_count(text, F.lit(r"[^ \t-\r]+")).cast("long").alias("n_tokens")), "words")
     names = [*dims, "topic"]
-    cells = saved(counted.groupBy(*names).agg(F.sum("n_tokens").alias("tokens")), "cells")
-    fitted = fit_cells(cells, {d: tempered_targets(cells, d, power) for d in names})
-    strength = fitted.select(*[F.col(d).alias(f"_{d}") for d in names],
-                             (F.col("weight") / F.col("tokens")).alias("_strength"))
-    rates = strength.withColumn(
-        "_rate", F.least(F.lit(1.0), F.col("_strength") * _scale(fitted, keep)))
-    same = F.lit(True)
-    for d in names:
-        same = same & F.col(d).eqNullSafe(F.col(f"_{d}"))
-    rate = F.when(F.col("n_tokens") > 0, F.coalesce("_rate", F.lit(0.0))).otherwise(0.0)
-    draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return counted.join(rates, same, "left").select(
-        id_col, *names, "n_tokens", rate.alias("rate"), (draw < rate).alias("kept"))
+    counted = _counted(docs, id_col, text_col, dims, seed)
+    rates = _cell_rates(counted, names, power, keep)
+    return _with_copies(counted, rates, names, F.col("n_tokens") > 0).select(
+        id_col, *names, "n_tokens", "rate", "copies", (F.col("copies") > 0).alias("kept"))
 
 
 def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      dims: tuple[str, str] = ("source", "lang")) -> DataFrame:
-    """``docs`` sampled by ``sampling_rates``."""
-    rates = sampling_rates(docs, id_col, text_col, dims)
-    return without_ids(docs, rates.where("not kept"), id_col)
+                      dims: tuple[str, str] = ("source", "lang"), power: float = 0.7,
+                      keep: float = 0.5, seed: int = 7) -> DataFrame:
+    """``docs`` sampled by ``sampling_rates``, each row as often as it has copies."""
+    names = [*dims, "topic"]
+    rates = _cell_rates(_counted(docs, id_col, text_col, dims, seed), names, power, keep)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *dims, text_topic(text).alias("topic"),
+                       text.rlike(r"[^ \t-\r]").alias("worded"), _draw(id_col, text_col, seed).alias("draw"))
+    return _with_copies(rows, rates, names, F.col("worded")) \
+        .select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
