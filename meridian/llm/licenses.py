@@ -9,8 +9,10 @@ unique. The coverage is the share of the template's words that are aligned.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from pkgutil import get_data
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +21,36 @@ from pyspark.sql import functions as F
 
 from meridian.llm.shingles import LETTER_BYTES, runs
 
+
+
+def _gnu(license: str, version: str) -> list[str]:
+    """The usual headers of works under a GNU license."""
+    terms = f"under the terms of the GNU {license}"
+    free = "This program is free software: you can redistribute it and/or modify it"
+    by = "as published by the Free Software Foundation"
+    return [f"This work is licensed under the GNU {license}, version {version}",
+            f"{terms} {by}, either version {version}",
+            f"{terms} version {version} {by}",
+            f"{free} {terms} {by}, either version {version} of the License, or (at your option) "
+            "any later version"]
+
+
 # Names of licenses and the notices by which texts declare them.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
+                   "file except in compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0"],
     "MIT": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "AGPL-3.0": [*_gnu("Affero General Public License", "3"),
+                 "GNU Affero General Public License Version 3, 19 November 2007"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
@@ -35,7 +58,29 @@ NOTICES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "ISC": ["Released under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "To the extent possible under law, the author has waived all "
+                "copyright and related or neighboring rights to this work"],
+    "OFL-1.1": ["This Font Software is licensed under the SIL Open Font License, Version 1.1"],
+    "All-Rights-Reserved": ["All rights reserved"],
 }
+# Licenses whose whole text is known, in ``license_texts``.
+WHOLE_TEXTS = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0",
+               "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "OFL-1.1", "Unlicense")
+
+
+def known_notices() -> dict[str, list[str]]:
+    """``NOTICES`` and the whole texts of licenses."""
+    found = {name: list(texts) for name, texts in NOTICES.items()}
+    for name in WHOLE_TEXTS:
+        text = get_data("meridian.llm", f"license_texts/{name}.txt")
+        found.setdefault(name, []).append(text.decode())
+    # The AGPL is the GPL but for its name, preamble and one section.
+    found["AGPL-3.0"].append(re.sub("(?i)(gnu) (general)", r"\1 Affero \2", found["GPL-3.0"][-1]))
+    return found
 
 
 def patience(text: list[int], template: list[int]) -> list[tuple[int, int]]:
@@ -89,7 +134,10 @@ class NoticeFinder:
         templates = [(name, runs(text.encode(), LETTER_BYTES)[0])
                      for name, texts in notices.items() for text in texts]
         self.known = np.unique(np.concatenate([words for _, words in templates]))
-        self.templates = [(name, np.searchsorted(self.known, words)) for name, words in templates]
+        self.templates = []
+        for name, words in templates:
+            places = np.searchsorted(self.known, words)
+            self.templates.append((name, places, *np.unique(places, return_counts=True)))
 
     def find(self, text: bytes) -> list[tuple[str, float, int, int]]:
         """(license, coverage, start, end), offsets in bytes, without overlaps.
@@ -103,12 +151,12 @@ class NoticeFinder:
         held = at[places]
         counts = np.bincount(held, minlength=len(self.known))
         found = []
-        for name, template in self.templates:
+        for name, template, distinct, needed in self.templates:
             n = len(template)
             missing = int((1 - self.coverage) * n + 1e-9)
-            times = counts[template]
-            if n - np.count_nonzero(times) > missing:
+            if np.minimum(counts[distinct], needed).sum() < n - missing:
                 continue
+            times = counts[template]
             rare = np.argsort(times, kind="stable")[:missing + 1].tolist()
             slack = missing + 2
             windows = sorted({max(0, i - j - slack) for j in rare
@@ -120,14 +168,20 @@ class NoticeFinder:
                     continue
                 last = first + n + 2 * slack
                 stretch = np.where(self.known[at[first:last]] == words[first:last], at[first:last], -1)
+                # No alignment has more words than both sides hold.
+                held_here = np.bincount(stretch + 1, minlength=len(self.known) + 1)[distinct + 1]
+                if np.minimum(held_here, needed).sum() < n - missing:
+                    continue
                 aligned = patience(stretch.tolist(), wanted)
                 share = len(aligned) / n
                 if share >= self.coverage:
                     low, high = first + aligned[0][0], first + aligned[-1][0]
                     reached = high
-                    found.append((share, n, name, int(starts[low]), int(ends[high])))
+                    found.append((2 * len(aligned) - n, share, name, int(starts[low]), int(ends[high])))
+        # Of overlapping notices the one with the most aligned words less missing ones
+        # counts: a whole license before a header in it, and the right one of two alike.
         chosen = []
-        for share, _, name, start, end in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
+        for _, share, name, start, end in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
             if all(end <= a or b <= start for _, _, a, b in chosen):
                 chosen.append((name, share, start, end))
         return sorted(chosen, key=lambda x: x[2])
@@ -137,11 +191,12 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
                   text_col: str = "text", coverage: float = 0.8) -> DataFrame:
     """A row per notice found: id, license, coverage, start, end (code points).
     Texts that are NULL, empty or without a notice give no row."""
+    wanted = docs.sparkSession.sparkContext.broadcast(notices or known_notices())
     source = docs.where(F.col(text_col).isNotNull()) \
         .select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = NoticeFinder(notices or NOTICES, coverage)
+        finder = NoticeFinder(wanted.value, coverage)
         for batch in batches:
             rows = []
             for i, value in enumerate(batch.column(1)):
