@@ -162,22 +162,27 @@ class NoticeFinder:
             windows = sorted({max(0, i - j - slack) for j in rare
                               for i in places[held == template[j]].tolist()})
             # Words that no template knows are alike here: they match nothing.
-            wanted, reached = template.tolist(), -1
+            wanted, free, tried = template.tolist(), 0, -1
             for first in windows:
-                if first < reached:
+                first = max(first, free)  # copies of a notice may follow each other at once
+                if first == tried:
                     continue
+                tried = first
                 last = first + n + 2 * slack
-                stretch = np.where(self.known[at[first:last]] == words[first:last], at[first:last], -1)
-                # No alignment has more words than both sides hold.
-                held_here = np.bincount(stretch + 1, minlength=len(self.known) + 1)[distinct + 1]
-                if np.minimum(held_here, needed).sum() < n - missing:
-                    continue
-                aligned = patience(stretch.tolist(), wanted)
-                share = len(aligned) / n
-                if share >= self.coverage:
+                while last - first >= n - missing:
+                    stretch = np.where(self.known[at[first:last]] == words[first:last], at[first:last], -1)
+                    # No alignment has more words than both sides hold.
+                    held_here = np.bincount(stretch + 1, minlength=len(self.known) + 1)[distinct + 1]
+                    if np.minimum(held_here, needed).sum() < n - missing:
+                        break
+                    aligned = patience(stretch.tolist(), wanted)
+                    share = len(aligned) / n
+                    if share < self.coverage:
+                        break
                     low, high = first + aligned[0][0], first + aligned[-1][0]
-                    reached = high
+                    free = max(free, high + 1)
                     found.append((2 * len(aligned) - n, share, name, int(starts[low]), int(ends[high])))
+                    last = low  # another copy may stand before this one
         # Of overlapping notices the one with the most aligned words less missing ones
         # counts: a whole license before a header in it, and the right one of two alike.
         chosen = []
