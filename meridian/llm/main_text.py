@@ -5,7 +5,9 @@ adverts and lists of links repeat their paths with little text and punctuation;
 an article's paths carry much of both. For each path the text length and the
 punctuation per node are computed, smoothed over similar paths, fused into one
 score and compared with a share of the page's best score; the nodes of the
-selected paths, in page order, are the text. Elements whose tag or class says
+selected paths, in page order, are the text. Tables, lists and quotes have short
+texts by nature, so they score like the paragraphs of the block that holds them,
+unless they are mostly links. Elements whose tag or class says
 that they are no article text (navigation, forms, adverts, comments ...) do not
 take part, and where ``article`` or ``main`` elements hold text, only they do.
 
@@ -37,6 +39,8 @@ SKIPPED_CLASSES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb
                    "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
 SKIPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form"}
 CONTAINERS = {"article", "main"}
+# Parts of a text that are cut into short pieces.
+_PIECES = {"blockquote", "details", "dl", "figure", "ol", "pre", "table", "ul"}
 # An opening tag ends open elements of these kinds, as far up as a container of theirs.
 _BLOCKS = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer",
            "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p",
@@ -110,6 +114,22 @@ def _likeness(a: tuple[str, ...], b: tuple[str, ...]) -> float:
     return (shared / max(len(a), len(b), 1)) ** 2
 
 
+def _tag(label: str) -> str:
+    return label.partition(".")[0]
+
+
+def _held_score(path: tuple[str, ...], direct: dict[tuple[str, ...], float]) -> float:
+    """The best score of the paragraphs beside the tables, lists and quotes that
+    ``path`` is in, or beside their wrappers below the page's body; 0 without any."""
+    inside, best = False, 0.0
+    for k in range(len(path) - 1, 0, -1):
+        piece = _tag(path[k]) in _PIECES
+        inside = inside or piece
+        if inside and (piece or _tag(path[k - 1]) != "body"):
+            best = max(best, direct.get(path[:k], 0.0))
+    return best
+
+
 def main_text(html: str | None, share: float = 0.2) -> str:
     """The article of a page. Character references are decoded, white space in
     a block becomes one space, and blocks are joined by one space. A page that
@@ -123,8 +143,8 @@ def main_text(html: str | None, share: float = 0.2) -> str:
         blocks = [x for x in blocks if x[1]]
     totals: dict[tuple[str, ...], list[int]] = {}
     for path, _, text, linked in blocks:
-        total = totals.setdefault(path, [0, 0, 0])
-        for k, value in enumerate((1, max(0, len(text) - linked), len(_PUNCTUATION.findall(text)))):
+        total = totals.setdefault(path, [0, 0, 0, 0])
+        for k, value in enumerate((1, max(0, len(text) - linked), len(_PUNCTUATION.findall(text)), len(text))):
             total[k] += value
     scores = {}
     for path in totals:
@@ -133,6 +153,15 @@ def main_text(html: str | None, share: float = 0.2) -> str:
                   / max(sum(weights.values()), 1e-9) for k in (1, 2)]
         scores[path] = smooth[0] * (1 + smooth[1])
     least = share * max(scores.values(), default=0)
+    direct: dict[tuple[str, ...], float] = {}
+    for path, score in scores.items():
+        # An article holds all that is in it, however deep.
+        articles = [path[:k + 1] for k, label in enumerate(path) if _tag(label) in CONTAINERS]
+        for block in (path[:-1] if path and _tag(path[-1]) == "p" else path, *articles):
+            direct[block] = max(score, direct.get(block, 0.0))
+    for path, (_, unlinked, _, size) in totals.items():
+        if 2 * unlinked > size:
+            scores[path] = max(scores[path], _held_score(path, direct))
     return " ".join(text for path, _, text, _ in blocks if scores[path] >= least)
 
 

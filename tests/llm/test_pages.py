@@ -51,6 +51,21 @@ def test_main_text_without_an_article_element():
                                "After the break, more text follows here.")
 
 
+def test_main_text_keeps_short_cells_items_and_quotes():
+    long = "A sentence of the article, with some words in it. " * 20
+    parts = ["<table><tbody><tr><td>Oslo</td><td>12</td></tr><tr><td>Rome</td><td>25</td></tr></tbody></table>",
+             "<ul><li>First short item</li><li>Second <b>item</b></li></ul>",
+             "<div class='wrap'><blockquote><p>So it is</p></blockquote></div>"]
+    links = "<ul class='more'><li><a>Another story</a></li><li><a>One more story</a></li></ul>"
+    for frame in ("<article>{}</article>", "<div id='story'>{}</div>"):
+        body = "".join(f"<p>{long}</p>{part}" for part in parts)
+        text = main_text(f"<html><body>{links}{frame.format(body)}{links}</body></html>")
+        assert text == " ".join(f"{long}{x}" for x in (
+            "Oslo 12 Rome 25", "First short item Second item", "So it is"))
+    apart = f"<article><div class='a'><p>{long}</p></div><div class='b'><ol><li>One step</ol></div></article>"
+    assert main_text(apart) == f"{long}One step"
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<nav>x</nav>"), (4, "u", "<<p>é")],
                                   "page_id int, url string, html string")
