@@ -2,8 +2,8 @@
 scores documents by the tags.
 
 Labels exist for whole documents. Tokens are labelled from them: a word that is
-many times more frequent in toxic documents than in others is toxic where it
-stands in a toxic document. The CRF learns these tags from the word, its first
+many times more frequent in toxic documents than in others, and more than chance
+explains, is toxic where it stands in a toxic document. The CRF learns these tags from the word, its first
 letters, its last letters and its neighbours. For a new text, forward-backward
 gives each token's probability of being toxic; those probabilities give the
 spans, and a logistic model of their sum and maximum gives the document's score.
@@ -129,6 +129,26 @@ def _unlike(texts: list[bytes]) -> list[int]:
     return kept
 
 
+def _beyond_chance(within: np.ndarray, outside: np.ndarray, n_bad: int, n_good: int,
+                   false_share: float = 0.05) -> np.ndarray:
+    """Which words are in more toxic texts (``within``) than chance explains, given
+    how many texts hold them: Fisher's exact test, by the Benjamini-Hochberg rule
+    with at most ``false_share`` expected errors among the words found."""
+    pairs, at, times = np.unique(np.stack([within, outside]), axis=1, return_inverse=True, return_counts=True)
+    logs = np.concatenate(([0.0], np.cumsum(np.log(np.arange(1, n_bad + n_good + 1)))))
+    ways = lambda n, k: logs[n] - logs[k] - logs[n - k]
+    chance = np.ones(pairs.shape[1])
+    for i, (k, other) in enumerate(pairs.T.tolist()):
+        held = k + other
+        more = np.arange(k, min(held, n_bad) + 1)
+        more = more[held - more <= n_good]
+        chance[i] = np.exp(ways(n_bad, more) + ways(n_good, held - more) - ways(n_bad + n_good, held)).sum()
+    order = np.argsort(chance, kind="stable")
+    passed = chance[order] <= false_share * np.cumsum(times[order]) / len(within)
+    most = chance[order][passed].max(initial=-1.0)
+    return (chance <= most)[at.ravel()]
+
+
 def fit_toxicity(texts: list[bytes], toxic: np.ndarray, epochs: int = 40,
                  rate: float = 0.3) -> ToxicityModel:
     """The model of labelled ``texts``. Without toxic texts nothing is toxic."""
@@ -148,9 +168,12 @@ def fit_toxicity(texts: list[bytes], toxic: np.ndarray, epochs: int = 40,
     bad = toxic[held % len(parts)]
     within, outside = (np.bincount(held[x] // len(parts), minlength=len(vocabulary))
                        for x in (bad, ~bad))
-    n_bad, n_good = toxic.sum(), max(1, (~toxic).sum())
-    marked = (within >= max(4, 0.08 * n_bad)) \
-        & ((within + 0.5) / n_bad >= 8 * (outside + 0.5) / n_good)
+    n_bad, n_good = int(toxic.sum()), int((~toxic).sum())
+    marked = (within + 0.5) / n_bad >= 8 * (outside + 0.5) / max(1, n_good)
+    # Words in fewer than four texts show nothing, so they are no tests that count.
+    tested = np.flatnonzero(within + outside >= 4)
+    marked &= np.isin(np.arange(len(marked)), tested[_beyond_chance(
+        within[tested], outside[tested], n_bad, n_good)])
     tags = (marked[ids] & toxic[owner]).astype(float)
 
     # Gradient ascent on the conditional likelihood, with AdaGrad step sizes.
