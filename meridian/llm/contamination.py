@@ -6,10 +6,14 @@ in windows of a document that are at most four times as long as its items: the
 document's shingles are cut into blocks, the MinHash values of a block of 2n
 shingles come from its two halves, and a window is two adjacent blocks. An item
 that lies in the document lies in such a window, with a Jaccard similarity of
-0.19 or more, and then shares at least one of 48 values with it with
-probability 0.9999. Every candidate is verified by its exact shingle containment in the
+0.25 or more, and then shares at least one of 48 values with it with
+probability 0.999998. Every candidate is verified by its exact shingle containment in the
 whole document.
 
+Items of up to three shingles are too small even for the smallest window, so their
+shingles are looked up as they are. An item shorter than a shingle is looked up as
+one sequence of words.
+
 Documents stay in their partitions; nothing is shuffled. Items are read in
 blocks of bounded size, each sent to all tasks, so any number of them fits.
 """
@@ -28,6 +32,7 @@ from meridian.llm.scratch import without_ids
 from meridian.llm.shingles import MinHasher, shingle_sequence, word_hashes
 
 _SMALLEST_BLOCK = 8
+_FEW_SHINGLES = 3
 _HASHES = 48
 _SLAB = 4096  # shingles hashed at once
 _TABLE_BITS = 20
@@ -40,14 +45,26 @@ class ItemIndex:
         self.words, self.hasher = words, MinHasher(_HASHES, seed=3)
         self.items: list[tuple[object, np.ndarray]] = []
         classes: dict[int, list[tuple[int, np.ndarray]]] = {}
+        small: dict[int, list[tuple[int, int]]] = {}
         for name, text in items:
             hashes = word_hashes(text)
-            if len(hashes) < words:
+            if not len(hashes):
                 continue
             sequence = shingle_sequence(hashes, words)
+            distinct = np.unique(sequence)
+            if len(distinct) <= _FEW_SHINGLES:
+                small.setdefault(min(len(hashes), words), []).extend(
+                    (x, len(self.items)) for x in distinct.tolist())
+                self.items.append((name, distinct))
+                continue
             level = max(0, int(np.ceil(np.log2(len(sequence) / _SMALLEST_BLOCK))))
             classes.setdefault(level, []).append((len(self.items), self.signature(sequence)))
-            self.items.append((name, np.unique(sequence)))
+            self.items.append((name, distinct))
+        # By the number of words in a shingle: sorted shingles and their items.
+        self.small = {}
+        for width, pairs in small.items():
+            values, owners = zip(*sorted(pairs), strict=True)
+            self.small[width] = np.array(values, np.uint64), np.array(owners)
         self.levels = {}
         for level, found in classes.items():
             values = np.concatenate([x for _, x in found])
@@ -86,13 +103,25 @@ class ItemIndex:
                     found.update(owners[a:b].tolist())
         return found
 
+    def small_candidates(self, sequence: np.ndarray, width: int) -> set[int]:
+        """Items of few shingles that share one of ``width`` words with ``sequence``."""
+        values, owners = self.small[width]
+        at = np.minimum(np.searchsorted(values, sequence), len(values) - 1)
+        shared = np.unique(sequence[values[at] == sequence])
+        return set(owners[np.isin(values, shared)].tolist()) if len(shared) else set()
+
     def matches(self, text: bytes, containment: float) -> Iterator[tuple[object, float]]:
         """(item, share of its shingles that the text holds)."""
         hashes = word_hashes(text)
-        if len(hashes) < self.words or not self.levels:
-            return
-        sequence = shingle_sequence(hashes, self.words)
-        if candidates := self.candidates(sequence):
+        for width in sorted({*self.small, self.words}):
+            if len(hashes) < width:
+                break
+            sequence = shingle_sequence(hashes, width)
+            candidates = self.small_candidates(sequence, width) if width in self.small else set()
+            if width == self.words and self.levels:
+                candidates |= self.candidates(sequence)
+            if not candidates:
+                continue
             held = np.unique(sequence)
             for k in sorted(candidates):
                 name, wanted = self.items[k]
@@ -119,9 +148,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                       words: int = 5, containment: float = 0.8,
                       block_bytes: int = 8_000_000) -> DataFrame:
     """(id_col, item_id, containment) for every document that holds at least
-    ``containment`` of an item's distinct word shingles. Items and documents
-    that are NULL, empty or shorter than a shingle match nothing; repeated rows
-    give repeated matches. Every block of items reads the documents once."""
+    ``containment`` of an item's distinct word shingles, or the whole of an item
+    shorter than a shingle. Items and documents that are NULL or empty match
+    nothing; repeated rows give repeated matches. Every block of items reads the documents once."""
     source = docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.col(text_col).cast("binary").alias("text"))
     wanted = items.where(F.col(item_text).isNotNull()).select(
