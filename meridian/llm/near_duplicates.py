@@ -19,9 +19,8 @@ The steps, none of which gathers a group in one place:
 4. Buckets may still hold members of different components. Shingles that no
    other such member has bound how similar a document can be to any of them,
    which rules out most that merely share a passage. The others are compared
-   first with the most central member of the bucket, then with the members of
-   other components that share four tables with them, as pairs of similarity
-   0.8 do with probability 0.999. Here the leader that both were compared with
+   first with the most central member of the bucket, then with all members of
+   other components that share a table with them. Here the leader that both were compared with
    in step 3 gives a second bound (``_within_reach``), which rules out most
    copies of one text with too many changes.
 """
@@ -30,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from operator import add, mul
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +41,6 @@ from meridian.llm.shingles import MinHasher, shingle_set
 from meridian.operators.graph import connected_components
 from meridian.operators.joins import broadcast_if_bounded
 
-_SHARED_TABLES = 4
-
 
 def _sketch(batches: Iterator[pa.RecordBatch], words: int, side: int,
             depth: int) -> Iterator[pa.RecordBatch]:
@@ -210,10 +207,10 @@ def _within_reach(percent: int) -> Column:
 
 
 def _rest_pairs(able: DataFrame, sketches: DataFrame, side: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of documents in different components that share enough tables.
+    """Pairs (a, b) of documents in different components that share a table.
 
-    A pair shares as many tables as it has equal left keys times equal right
-    keys. Documents meet in the buckets of their left keys, and each pair is
+    A pair shares a table if it has an equal left key and an equal right key.
+    Documents meet in the buckets of their left keys, and each pair is
     made once, in the first bucket that it shares."""
     rows = able.join(sketches.select("id", "n", "left", "right"), ["id", "n"]) \
         .select("*", F.posexplode("left").alias("at", "part"))
@@ -223,13 +220,12 @@ def _rest_pairs(able: DataFrame, sketches: DataFrame, side: int, percent: int) -
                          F.col("left").alias("their_left"), F.col("right").alias("their_right"))
     same = {c: [F.col(c)[i] == F.col(f"their_{c}")[i] for i in range(side)]
             for c in ("left", "right")}
-    tables = reduce(mul, [reduce(add, [x.cast("int") for x in found]) for found in same.values()])
     once = F.coalesce(*[F.when(x, i) for i, x in enumerate(same["left"])]) == F.col("at")
     fits = (100 + percent) * F.least("most", "their_most") >= percent * (F.col("n") + F.col("their_n"))
     return rows.join(first, ["at", "part"]).where("own != first").join(others, ["at", "part"]) \
         .where((F.col("own") != F.col("their_own"))
                & ((F.col("their_own") == F.col("first")) | (F.col("id") < F.col("their_id")))
-               & fits & _within_reach(percent) & once & (tables >= _SHARED_TABLES)) \
+               & fits & _within_reach(percent) & once & reduce(or_, same["right"])) \
         .select(*_pair("id", "their_id"))
 
 
