@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meridian.llm.contamination import benchmark_matches
 from meridian.llm.credentials import scan_secrets
@@ -13,6 +14,7 @@ from meridian.llm.main_text import extract_main_text
 from meridian.llm.mixing import sampling_rates
 from meridian.llm.near_duplicates import near_duplicates
 from meridian.llm.quality import quality_verdicts
+from meridian.llm.token_alignment import align_tokens, rate_links
 from meridian.llm.token_files import token_index
 from meridian.llm.toxicity import judge_toxicity
 from meridian.llm.url_rules import ALLOW, BLOCK, judge_urls
@@ -84,3 +86,17 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in the documents."""
     return scan_secrets(_table(spark, folder, "documents"))
+
+
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    vocabularies = (os.path.join(os.environ["TOKENIZER_DIR"], name)
+                    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    groups = F.col("groups")
+    # Digests take the place of the groups before the links are counted and stored.
+    aligned = align_tokens(_table(spark, folder, "documents"), *vocabularies).select(
+        "doc_id", "n_a", "n_b", F.when(groups == "", 0).otherwise(
+            F.length(groups) - F.length(F.replace(groups, F.lit(";"), F.lit(""))) + 1).cast("long").alias("n_groups"),
+        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "links", "times")
+    return rate_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                                      "groups_sha256")
