@@ -13,6 +13,7 @@ from meridian.llm.licenses import scan_licenses
 from meridian.llm.main_text import extract_main_text
 from meridian.llm.mixing import sampling_rates
 from meridian.llm.near_duplicates import near_duplicates
+from meridian.llm.personal_data import find_personal_data
 from meridian.llm.quality import quality_verdicts
 from meridian.llm.token_alignment import align_tokens, rate_links
 from meridian.llm.token_files import token_index
@@ -88,6 +89,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return scan_secrets(_table(spark, folder, "documents"))
 
 
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in the documents."""
+    return find_personal_data(_table(spark, folder, "documents"))
+
+
 def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies correspond in every document."""
     vocabularies = (os.path.join(os.environ["TOKENIZER_DIR"], name)
