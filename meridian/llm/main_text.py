@@ -3,21 +3,23 @@
 Every text node belongs to a path of tags from the root to its block. Menus,
 adverts and lists of links repeat their paths with little text and punctuation;
 an article's paths carry much of both. For each path the text length and the
-punctuation per node are computed, smoothed over similar paths, fused into one
-score and compared with a share of the page's best score; the nodes of the
-selected paths, in page order, are the text. Tables, lists and quotes have short
-texts by nature, so they score like the paragraphs of the block that holds them,
-unless they are mostly links. Elements whose tag or class says
-that they are no article text (navigation, forms, adverts, comments ...) do not
-take part, and where ``article`` or ``main`` elements hold text, only they do.
-
-Each page is parsed on its own in the task that reads it.
+punctuation per node are computed, smoothed with those of its sibling paths, fused
+into one score and compared with a share of the page's best score. The selected
+paths tell which elements hold the article. All text in these stays, in page order,
+however short, unless it is marked as something else (navigation, forms, adverts,
+comments ...) or its path is mostly links, as in a menu. Where ``article`` or
+``main`` elements hold text, only they take part.
+
+Each page is parsed on its own in the task that reads it, in time that grows in
+proportion to its length.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -33,14 +35,21 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 SKIPPED_TAGS = {"aside", "button", "canvas", "dialog", "footer", "form", "head", "header", "iframe",
                 "menu", "nav", "noscript", "object", "script", "select", "style", "svg", "template",
                 "textarea", "title"}
-SKIPPED_CLASSES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs",
-                   "comment", "comments", "consent", "cookie", "cookies", "footer", "header", "menu",
-                   "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
-                   "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
+# Marks that also count as a part of a name (ad-slot, site-footer), and others that are
+# ordinary words in longer names (related-work, article-header).
+SKIPPED_PARTS = {"ad", "ads", "advert", "advertisement", "breadcrumb", "breadcrumbs", "comment", "comments",
+                 "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter",
+                 "popup", "sidebar", "sponsor", "sponsored"}
+SKIPPED_NAMES = {"banner", "header", "notice", "promo", "related", "related-articles", "related-links",
+                 "related-posts", "related-stories", "share", "social", "subscribe", "toolbar"}
+# Marks of what stands beside an article; the element around them is the page's frame.
+FRAME_PARTS = {"footer", "menu", "nav", "navbar", "navigation", "sidebar"}
+FRAME_TAGS = {"aside", "footer", "nav"}
 SKIPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form"}
 CONTAINERS = {"article", "main"}
-# Parts of a text that are cut into short pieces.
-_PIECES = {"blockquote", "details", "dl", "figure", "ol", "pre", "table", "ul"}
+ROOTS = {"", "html", "body"}
+# Directly in the page's body, only these belong to an article without an element of its own.
+_TEXT_TAGS = {"blockquote", "dl", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "ol", "p", "pre", "table", "ul"}
 # An opening tag ends open elements of these kinds, as far up as a container of theirs.
 _BLOCKS = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer",
            "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p",
@@ -53,23 +62,40 @@ _ENDED = {**{tag: ({"p"}, {"td", "th", "li", "button"}) for tag in _BLOCKS},
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，]")
 
 
+@dataclass(eq=False, slots=True)
+class _Element:
+    tag: str
+    parent: _Element | None
+    path: int  # number of its tag path
+    skipped: bool = False
+    contained: bool = False
+    frame: bool = False
+    holds_article: bool = False
+
+
 class _Blocks(HTMLParser):
-    """Collects (path, in a container, text, length of link text) of the blocks of a page."""
+    """Collects the elements of a page and (element, text, length of link text) of its blocks."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, path label, skipped
-        self.blocks: list[tuple[tuple[str, ...], bool, str, int]] = []
+        self.paths: dict[tuple[int, str], int] = {}
+        self.elements = [_Element("", None, -1)]
+        self.open = self.elements[:]
+        self.tags_open: Counter[str] = Counter()
+        self.blocks: list[tuple[_Element, str, int]] = []
         self.parts: list[str] = []
         self.linked = self.links = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
-        if text and not any(skipped for _, _, skipped in self.open):
-            self.blocks.append((tuple(label for _, label, _ in self.open),
-                                any(tag in CONTAINERS for tag, _, _ in self.open), text, self.linked))
+        if text and not self.open[-1].skipped:
+            self.blocks.append((self.open[-1], text, self.linked))
         self.parts, self.linked = [], 0
 
+    def close_from(self, k: int) -> None:
+        self.tags_open.subtract(x.tag for x in self.open[k:])
+        del self.open[k:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             self.links += tag == "a"
@@ -77,57 +103,66 @@ class _Blocks(HTMLParser):
         self.end_block()
         if tag in VOID:
             return
-        if tag in _ENDED:
-            ended, within = _ENDED[tag]
-            for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] in ended:
-                    del self.open[k:]
+        ended, within = _ENDED.get(tag, (set(), set()))
+        if any(self.tags_open[x] for x in ended):
+            for k in range(len(self.open) - 1, 0, -1):
+                if self.open[k].tag in ended:
+                    self.close_from(k)
                     break
-                if self.open[k][0] in within:
+                if self.open[k].tag in within:
                     break
-        given = dict(attrs)
-        names = f"{given.get('class') or ''} {given.get('id') or ''}".lower()
-        words = set(re.split(r"[^a-z0-9]+", names))
-        skipped = tag in SKIPPED_TAGS or (tag not in {"html", "body", *CONTAINERS} and (
-            bool(words & SKIPPED_CLASSES) and not words & {"has", "with", "no"}
-            or (given.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in given))
+        given, parent = dict(attrs), self.open[-1]
+        names = f"{given.get('class') or ''} {given.get('id') or ''}".lower().split()
+        parts = set(re.split(r"[^a-z0-9]+", " ".join(names)))
+        marked = tag not in {"html", "body", *CONTAINERS} and (
+            bool(parts & SKIPPED_PARTS or set(names) & SKIPPED_NAMES) and not parts & {"has", "with", "no"}
+            or (given.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in given)
+        if marked and parts & FRAME_PARTS or tag in FRAME_TAGS:
+            self.mark_frame(parent)
+        label = f"{tag}.{'.'.join(sorted((given.get('class') or '').lower().split()))}"
+        path = self.paths.setdefault((parent.path, label), len(self.paths))
         self.links = 0
-        self.open.append((tag, f"{tag}.{'.'.join(sorted(words - {''}))}", skipped))
+        self.open.append(_Element(tag, parent, path, parent.skipped or marked or tag in SKIPPED_TAGS,
+                                  parent.contained or tag in CONTAINERS))
+        self.elements.append(self.open[-1])
+        self.tags_open[tag] += 1
+
+    def mark_frame(self, element: _Element | None) -> None:
+        """An element with a menu or the like is no article, nor are those around it."""
+        while element is not None and not element.frame:
+            element.frame = True
+            element = element.parent
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
         self.end_block()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                break
+        if self.tags_open[tag]:
+            self.close_from(next(k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag))
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
         self.linked += len(data) * bool(self.links)
 
 
-def _likeness(a: tuple[str, ...], b: tuple[str, ...]) -> float:
-    shared = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-    return (shared / max(len(a), len(b), 1)) ** 2
-
-
-def _tag(label: str) -> str:
-    return label.partition(".")[0]
-
-
-def _held_score(path: tuple[str, ...], direct: dict[tuple[str, ...], float]) -> float:
-    """The best score of the paragraphs beside the tables, lists and quotes that
-    ``path`` is in, or beside their wrappers below the page's body; 0 without any."""
-    inside, best = False, 0.0
-    for k in range(len(path) - 1, 0, -1):
-        piece = _tag(path[k]) in _PIECES
-        inside = inside or piece
-        if inside and (piece or _tag(path[k - 1]) != "body"):
-            best = max(best, direct.get(path[:k], 0.0))
-    return best
+def _path_scores(blocks: list[tuple[_Element, str, int]]) -> tuple[dict[int, float], set[int]]:
+    """The fused score of each path, and the paths that are mostly links."""
+    own: dict[int, list[int]] = {}
+    beside: dict[int, list[int]] = {}
+    parent_of = {}
+    for element, text, linked in blocks:
+        parent_of[element.path] = parent = element.parent.path if element.parent else -1
+        values = 1, max(0, len(text) - linked), len(_PUNCTUATION.findall(text)), len(text)
+        for totals in own.setdefault(element.path, [0] * 4), beside.setdefault(parent, [0] * 4):
+            for k, value in enumerate(values):
+                totals[k] += value
+    scores = {}
+    for path, mine in own.items():
+        siblings = beside[parent_of[path]]
+        length, marks = ((mine[k] / mine[0] + siblings[k] / siblings[0]) / 2 for k in (1, 2))
+        scores[path] = length * (1 + marks)
+    return scores, {path for path, (_, unlinked, _, size) in own.items() if 2 * unlinked < size}
 
 
 def main_text(html: str | None, share: float = 0.2) -> str:
@@ -139,30 +174,32 @@ def main_text(html: str | None, share: float = 0.2) -> str:
     parser.close()
     parser.end_block()
     blocks = parser.blocks
-    if any(contained for _, contained, _, _ in blocks):
-        blocks = [x for x in blocks if x[1]]
-    totals: dict[tuple[str, ...], list[int]] = {}
-    for path, _, text, linked in blocks:
-        total = totals.setdefault(path, [0, 0, 0, 0])
-        for k, value in enumerate((1, max(0, len(text) - linked), len(_PUNCTUATION.findall(text)), len(text))):
-            total[k] += value
-    scores = {}
-    for path in totals:
-        weights = {other: _likeness(path, other) for other in totals}
-        smooth = [sum(w * totals[other][k] / totals[other][0] for other, w in weights.items())
-                  / max(sum(weights.values()), 1e-9) for k in (1, 2)]
-        scores[path] = smooth[0] * (1 + smooth[1])
-    least = share * max(scores.values(), default=0)
-    direct: dict[tuple[str, ...], float] = {}
-    for path, score in scores.items():
-        # An article holds all that is in it, however deep.
-        articles = [path[:k + 1] for k, label in enumerate(path) if _tag(label) in CONTAINERS]
-        for block in (path[:-1] if path and _tag(path[-1]) == "p" else path, *articles):
-            direct[block] = max(score, direct.get(block, 0.0))
-    for path, (_, unlinked, _, size) in totals.items():
-        if 2 * unlinked > size:
-            scores[path] = max(scores[path], _held_score(path, direct))
-    return " ".join(text for path, _, text, _ in blocks if scores[path] >= least)
+    if any(element.contained for element, _, _ in blocks):
+        blocks = [x for x in blocks if x[0].contained]
+    scores, menus = _path_scores(blocks)
+    for element, _, _ in blocks:
+        if element.path in menus:
+            parser.mark_frame(element.parent)
+    least = share * max((score for path, score in scores.items() if path not in menus), default=0)
+    in_body, passed = set(), set()
+    for element, _, _ in blocks:
+        if scores[element.path] < least or element.path in menus:
+            continue
+        # The article is the element around the text, or the largest one around that
+        # which is neither the page's frame nor its body.
+        article = element if element.tag in CONTAINERS or element.parent is None else element.parent
+        if article.tag in ROOTS:
+            in_body.add(article)
+            element.holds_article = True
+            continue
+        while article not in passed and article.tag not in CONTAINERS and article.parent.tag not in ROOTS \
+                and (article.parent.contained or not article.parent.frame):
+            passed.add(article)
+            article = article.parent
+        article.holds_article |= article not in passed
+    for element in parser.elements[1:]:
+        element.holds_article |= element.parent.holds_article or element.parent in in_body and element.tag in _TEXT_TAGS
+    return " ".join(text for element, text, _ in blocks if element.holds_article and element.path not in menus)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
+import time
+
+import pytest
 
 from meridian.llm.main_text import extract_main_text, main_text
 from meridian.llm.url_rules import RuleTrie, judge_urls, split_url
@@ -66,6 +70,31 @@ def test_main_text_keeps_short_cells_items_and_quotes():
     assert main_text(apart) == f"{long}One step"
 
 
+LONG = "A sentence of the article, with some words in it. " * 20
+
+
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div id='story'>{}</div>", "<div><div>{}</div></div>"])
+@pytest.mark.parametrize("part", [
+    "<div class='title'>The title</div><p>{}</p>", "<div>The title</div><div class='text'><p>{}</p></div>",
+    "<section><h3>A section</h3><p>{}</p></section>", "<p>{}</p><div><p>The end.</p></div>",
+    "<p>{}</p><p class='signature'>J. Doe</p>", "<p>{}</p><div class='related-work'><p>Others did so too.</p></div>"])
+def test_main_text_keeps_every_block_of_the_article(frame, part):
+    menu = "<nav><a>Home</a></nav><div class='box'><a>One story</a> <a>Another story</a></div>"
+    text = " ".join(re.sub("<[^>]*>", " ", part.format(LONG)).split())
+    assert main_text(f"<html><body>{menu}{frame.format(part.format(LONG))}<div class='site-footer'>Us</div>") == text
+
+
+def test_main_text_takes_time_in_proportion_to_the_page():
+    def seconds(n):
+        page = "".join(f"<div id='d{i}' class='c{i}'><p id='p{i}'>Some words, and more of them.</p>" for i in range(n))
+        start = time.process_time()
+        assert main_text(f"<body><article>{page}").count("Some") == n
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(8000) < 16 * seconds(1000)
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<nav>x</nav>"), (4, "u", "<<p>é")],
                                   "page_id int, url string, html string")
