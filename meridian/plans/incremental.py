@@ -8,11 +8,9 @@ current rows and the incoming batch are unioned and ranked per key.
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +30,7 @@ from meridian.plans.silver import (
     product_version_order,
 )
 from meridian.sources.schemas import GOLD_SCHEMAS, RAW_SCHEMAS, SILVER_SCHEMAS
+from meridian.sources.store import next_number, read_records
 
 _SNAPSHOT = "v"
 
@@ -48,12 +47,8 @@ def snapshot_versions(spark: SparkSession, table_dir: str) -> list[int]:
     only after the snapshot's own write committed, so an interrupted merge
     leaves an ignored, unlisted folder.
     """
-    try:
-        manifest = spark.read.schema(_MANIFEST_SCHEMA).option("recursiveFileLookup", True) \
-            .parquet(f"{table_dir}/{_MANIFEST}")
-        return sorted(r.version for r in manifest.select("version").distinct().collect())
-    except AnalysisException:
-        return []
+    manifest = read_records(spark, f"{table_dir}/{_MANIFEST}", _MANIFEST_SCHEMA)
+    return sorted(r.version for r in manifest.select("version").distinct().collect())
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType,
@@ -146,11 +141,6 @@ def merge_product_versions(spark: SparkSession, table_dir: str, batch: DataFrame
 
 # --- fact by month ------------------------------------------------------------------
 
-def new_load_id() -> str:
-    """Sortable id of one load: later loads compare greater."""
-    return datetime.now().strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:6]
-
-
 _FACT_SCHEMA = T.StructType(GOLD_SCHEMAS["fact_sales"].fields + [
     T.StructField("order_month", T.DateType()), T.StructField("load_id", T.StringType())])
 _LOADS_SCHEMA = T.StructType([
@@ -167,7 +157,8 @@ def write_fact_by_month(fact: DataFrame, folder: str, months: list | None = None
     load replaces is written last: an interrupted load changes nothing, and a
     month that has no rows any more is gone for readers (``read_fact_by_month``).
     """
-    load = load_id or new_load_id()
+    spark = fact.sparkSession
+    load = load_id or next_number(read_records(spark, f"{folder}/loads", _LOADS_SCHEMA), "load_id")
     rows = fact.withColumn("order_month", month_start("order_date"))
     if months is not None:
         wanted = F.lit(False)
@@ -177,7 +168,7 @@ def write_fact_by_month(fact: DataFrame, folder: str, months: list | None = None
     (rows.withColumn("load_id", F.lit(load)).write.mode("append")
          .partitionBy("order_month", "load_id").parquet(f"{folder}/rows"))
     replaced = F.array(*[F.lit(m).cast("date") for m in ([None] if months is None else months)])
-    fact.sparkSession.range(1).select(
+    spark.range(1).select(
         F.lit(load).alias("load_id"), F.lit(months is None).alias("every_month"),
         F.explode(replaced).alias("order_month")).coalesce(1) \
         .write.mode("error").parquet(f"{folder}/loads/{load}")
@@ -187,8 +178,7 @@ def write_fact_by_month(fact: DataFrame, folder: str, months: list | None = None
 def read_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of every month: those of the last load that replaced it."""
     rows = spark.read.schema(_FACT_SCHEMA).parquet(f"{folder}/rows")
-    loads = spark.read.schema(_LOADS_SCHEMA).option("recursiveFileLookup", True) \
-        .parquet(f"{folder}/loads")
+    loads = read_records(spark, f"{folder}/loads", _LOADS_SCHEMA)
     replaced = loads.select(F.col("load_id").alias("_l"), "every_month",
                             F.col("order_month").alias("_r"))
     months = rows.select(F.col("order_month").alias("_m")).distinct()

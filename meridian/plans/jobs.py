@@ -34,7 +34,7 @@ from meridian.sources.schemas import (
     SOURCE_TABLES,
     string_columns,
 )
-from meridian.sources.store import LAYERS, TableStore, Written, new_run_id
+from meridian.sources.store import LAYERS, TableStore, Written
 
 STATUS = "load_status"
 REASON = "reject_reason"
@@ -261,7 +261,7 @@ def run_refresh(spark: SparkSession, sources: dict[str, DataFrame], warehouse: s
                 after_write: Callable[[Written], None] | None = None) -> RefreshResult:
     """Bronze, silver and gold for one run; publish the names at the end."""
     store = TableStore(spark, warehouse)
-    run = RunState(store, new_run_id(), as_of or date.today(),
+    run = RunState(store, store.new_run_id(), as_of or date.today(),
                    datetime.now().replace(microsecond=0), after_write)
     bronze_stats = stage_bronze(run, sources, max_errors)
     bronze = {w.table: w for w in run.written if w.layer == "bronze"}
@@ -298,7 +298,7 @@ def load_bronze(spark: SparkSession, root: str, warehouse: str | None = None,
     """Load the six raw extracts into bronze with quarantine, publish the
     bronze names and the rejects table; per-source read, loaded and rejected counts."""
     store = TableStore(spark, warehouse or scratch_path(spark, "warehouse"))
-    run = RunState(store, new_run_id(), date.today(), datetime.now().replace(microsecond=0))
+    run = RunState(store, store.new_run_id(), date.today(), datetime.now().replace(microsecond=0))
     stats = stage_bronze(run, read_raw_tables(spark, root).by_name(), max_errors)
     run.publish()
     return spark.createDataFrame(
@@ -317,7 +317,7 @@ def load_silver(spark: SparkSession, root: str, warehouse: str | None = None,
     """Load bronze from the extracts, then rebuild and publish the six silver
     tables with one load time and one as_of; rows in and out per table."""
     store = TableStore(spark, warehouse or scratch_path(spark, "warehouse"))
-    run = RunState(store, new_run_id(), as_of or date.today(),
+    run = RunState(store, store.new_run_id(), as_of or date.today(),
                    datetime.now().replace(microsecond=0))
     stage_bronze(run, read_raw_tables(spark, root).by_name())
     bronze = {w.table: w for w in run.written if w.layer == "bronze"}
@@ -344,7 +344,8 @@ def last_good_run(audit: DataFrame) -> str | None:
         F.count_if(F.col("status") == "failed").alias("_failed"),
         F.max("ended_at").alias("_ended"))
     good = per_run.where((F.col("_ok") == TABLES_PER_RUN) & (F.col("_failed") == 0))
-    best = good.orderBy(F.col("_ended").desc(), F.col("run_id").desc()).limit(1).collect()
+    # Run ids are numbered; runs side by side can share a number.
+    best = good.orderBy(F.substring_index("run_id", "-", 1).desc(), F.col("_ended").desc()).limit(1).collect()
     return best[0]["run_id"] if best else None
 
 

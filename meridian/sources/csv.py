@@ -57,10 +57,10 @@ def load_csv_extracts(spark: SparkSession, folder: str, warehouse: str,
     (over-long and malformed rows) and publish the bronze names; per-source
     read, loaded and rejected counts."""
     from meridian.plans import jobs
-    from meridian.sources.store import TableStore, new_run_id
+    from meridian.sources.store import TableStore
 
     store = TableStore(spark, warehouse)
-    run = jobs.RunState(store, new_run_id(), date.today(), datetime.now().replace(microsecond=0))
+    run = jobs.RunState(store, store.new_run_id(), date.today(), datetime.now().replace(microsecond=0))
     stats = jobs.stage_bronze(run, read_csv_extracts(spark, folder, line_end), max_errors)
     run.publish()
     return spark.createDataFrame(

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +40,24 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
-def new_run_id() -> str:
-    return datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+def utc_now() -> datetime:
+    """The time in UTC, which no change to summer time sets back."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table kept as one small folder per record; empty while nothing is recorded."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
+def next_number(recorded: DataFrame, id_col: str) -> str:
+    """The id after all recorded ones. Ids are numbered rather than timed, so that
+    the later of two compares greater whatever the clocks of their machines say."""
+    last = recorded.select(F.max(F.regexp_extract(id_col, "^n([0-9]+)-", 1).cast("long"))).first()[0]
+    return f"n{(last or 0) + 1:012d}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass
@@ -64,8 +80,11 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # paths
+    def run_path(self, run_id: str) -> str:
+        return f"{self.root}/runs/{run_id}"
+
     def table_path(self, run_id: str, layer: str, table: str) -> str:
-        return f"{self.root}/runs/{run_id}/{layer}/{table}"
+        return f"{self.run_path(run_id)}/{layer}/{table}"
 
     @property
     def audit_path(self) -> str:
@@ -120,11 +139,11 @@ class TableStore:
     @contextmanager
     def recorded_failure(self, run_id: str, layer: str, table: str) -> Iterator[None]:
         """Append a failed row to the audit when the step inside raises."""
-        started = datetime.now()
+        started = utc_now()
         try:
             yield
         except Exception as exc:
-            self.record(run_id, layer, table, "failed", None, started, datetime.now(),
+            self.record(run_id, layer, table, "failed", None, started, utc_now(),
                         f"{type(exc).__name__}: {exc}")
             raise
 
@@ -142,7 +161,7 @@ class TableStore:
         path = self.table_path(run_id, layer, table)
         measures = metrics or {"rows": F.count(F.lit(1))}
         observation = Observation(f"{layer}.{table}.{uuid.uuid4().hex[:6]}")
-        started = datetime.now()
+        started = utc_now()
         with self.recorded_failure(run_id, layer, table):
             observed = df.observe(observation, *[c.alias(k) for k, c in measures.items()])
             writer = observed.write.mode("error")
@@ -150,7 +169,7 @@ class TableStore:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
             values = {k: int(v) for k, v in observation.get.items()}
-        self.record(run_id, layer, table, "succeeded", values["rows"], started, datetime.now(),
+        self.record(run_id, layer, table, "succeeded", values["rows"], started, utc_now(),
                     None)
         location = f"{path}/{location_suffix}" if location_suffix else path
         return Written(layer, table, location, df.schema, values["rows"], values)
@@ -168,8 +187,11 @@ class TableStore:
             f"{self.audit_path}/{run_id}-{layer}-{table}-{status}-{uuid.uuid4().hex[:8]}")
 
     def audit(self) -> DataFrame:
-        return self.spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", True) \
-            .parquet(self.audit_path)
+        return read_records(self.spark, self.audit_path, AUDIT_SCHEMA)
+
+    def new_run_id(self) -> str:
+        """An id that sorts after those of all runs in the audit."""
+        return next_number(self.audit(), "run_id")
 
 
 def publish_view(spark: SparkSession, name: str, query: DataFrame | str) -> None:

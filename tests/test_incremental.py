@@ -5,12 +5,15 @@ changes nothing."""
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from meridian.plans import incremental
 from meridian.plans.model import Warehouse
 from meridian.plans.silver import silver_customers, silver_products
+from meridian.sources import store
 from meridian.sources.raw import read_source
 
 
@@ -90,3 +93,26 @@ def test_emptied_and_undated_months_can_be_reloaded(spark, scratch, sf0001):
     assert months() == {m: 1 if m is None else n for m, n in full.items() if m != gone}
     incremental.write_fact_by_month(fact.where("order_date is null"), folder)
     assert months() == {None: full[None]}
+
+
+def test_a_month_is_replaced_though_the_clock_was_set_back(spark, scratch, sf0001, monkeypatch):
+    fact = Warehouse.from_root(spark, sf0001).fact_sales
+    folder = f"{scratch}/fact"
+    incremental.write_fact_by_month(fact, folder)
+    monkeypatch.setattr(incremental, "datetime", _LongAgo)
+    monkeypatch.setattr(store, "datetime", _LongAgo)
+    incremental.write_fact_by_month(fact.limit(3), folder)
+    assert incremental.read_fact_by_month(spark, folder).count() == 3
+
+
+def test_an_unreadable_table_is_not_taken_for_an_empty_one(spark, scratch):
+    spark.createDataFrame([("x",)], "a string").write.text(f"{scratch}/t/manifest")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        incremental.snapshot_versions(spark, f"{scratch}/t")
+    assert incremental.snapshot_versions(spark, f"{scratch}/none") == []
+
+
+class _LongAgo(datetime):
+    @classmethod
+    def now(cls, tz=None):
+        return cls(2001, 1, 1, tzinfo=tz)

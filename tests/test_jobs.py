@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from meridian.plans import jobs
 from meridian.sources.raw import read_raw_tables
 from meridian.sources.schemas import SOURCE_TABLES
+from meridian.sources import store
 from meridian.sources.store import TableStore
 
 
@@ -95,6 +97,22 @@ def test_restore_republishes_last_complete_run(spark, scratch, root):
     assert _counts(jobs.restore_last_good_run(spark, wh)) == good
 
 
+def test_the_last_good_run_is_restored_though_the_clock_was_set_back(spark, scratch, root, monkeypatch):
+    class LongAgo(datetime):
+        @classmethod
+        def now(cls, tz=None):
+            return cls(2001, 1, 1, tzinfo=tz)
+
+    wh = f"{scratch}/wh"
+    jobs.refresh_warehouse(spark, root, wh)
+    monkeypatch.setattr(store, "datetime", LongAgo)
+    jobs.refresh_warehouse(spark, root, wh)
+    latest = spark.table("gold.fact_sales").inputFiles()
+    _forget_names(spark)
+    jobs.restore_last_good_run(spark, wh)
+    assert spark.table("gold.fact_sales").inputFiles() == latest
+
+
 def test_restore_without_a_good_run_fails(spark, scratch, root):
     wh = f"{scratch}/wh"
     with pytest.raises(Stop):
