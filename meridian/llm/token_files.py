@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from meridian.llm.words import WordMemory
 from meridian.settings import scratch_path
 
 _BLOCK = 512
@@ -77,41 +79,33 @@ def decode_levels(levels: list[dict[str, bytes]]) -> np.ndarray:
     return ids
 
 
-class TextEncoder(dict):
+class TextEncoder:
     """Ids of texts as little-endian bytes, remembered by word.
 
     The tokenizer must drop white space and never join across it, as those with
-    word ends do. Most words recur, so the library sees each once. At most
-    ``most_words`` are remembered; then the memory starts anew."""
+    word ends do. Most words recur, so the library sees each only now and then."""
 
-    _ENDING = re.compile(r"(.*[^\W\d_])([.,;:!?|()]+)", re.DOTALL)
+    # Punctuation is a word of its own after a letter that stays one letter in lower case.
+    _ENDING = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?|()]+)", re.DOTALL)
     _PLAIN = re.compile(r"[a-z]+")
 
     def __init__(self, tokenizer: Tokenizer, most_words: int = 400_000):
-        super().__init__()
-        self.tokenizer, self.most_words = tokenizer, most_words
+        self.tokenizer = tokenizer
+        self.words = WordMemory(self._word, most_words)
 
-    def __missing__(self, word: bytes | str) -> bytes:
-        if isinstance(word, bytes):
-            ids = self[word] = self[word.decode()]
-            return ids
+    def _word(self, coded: bytes) -> bytes:
+        word = coded.decode()
         lower = word.lower() if word.isascii() else word
-        if lower != word and "<|" not in word:
-            ids = self[lower]
-        elif self._PLAIN.fullmatch(word):  # neither normalised nor split
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
-        elif "<|" not in word and "|>" not in word and (parts := self._ENDING.fullmatch(word)):
-            ids = self[parts[1]] + self[parts[2]]
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
+        if "<|" not in word and "|>" not in word:
+            if parts := self._ENDING.fullmatch(lower):
+                return self.words[parts[1].encode()] + self.words[parts[2].encode()]
+            if self._PLAIN.fullmatch(lower):  # neither normalised nor split
+                return array("I", [t.id for t in self.tokenizer.model.tokenize(lower)]).tobytes()
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """``text`` is UTF-8, which Python splits at ASCII white space only."""
-        if len(self) > self.most_words:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 _encoders: dict[str, TextEncoder] = {}
