@@ -8,17 +8,18 @@ by one factor, so that a given share of the tokens is kept and the targets still
 hold; documents of a cell that has too few tokens for its share are repeated.
 
 The texts are read once to count tokens. The fitting runs on the cells, as
-window sums that Spark distributes; one cell table is joined back.
+grouped sums that Spark distributes; one cell table is joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import warnings
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.scratch import saved
 
-_SWEEPS_AT_ONCE = 4
 _TOLERANCE = 0.001
 
 
@@ -39,31 +40,51 @@ def tempered_targets(cells: DataFrame, dim: str, power: float) -> DataFrame:
     return sums.join(F.broadcast(every)).select(dim, (F.col("_w") / F.col("_all")).alias("share"))
 
 
-def fit_cells(cells: DataFrame, targets: dict[str, DataFrame], most_sweeps: int = 40) -> DataFrame:
+def fit_cells(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """``cells`` (the dimensions, tokens) with ``weight``, the fitted share of all
-    tokens. A value without a target keeps its own share. The last dimension
-    is met exactly, the others within 0.1 % if the targets allow it."""
-    fitted = cells.where("tokens > 0")
-    total = fitted.agg(F.sum("tokens").alias("_total"))
-    fitted = fitted.join(F.broadcast(total)).withColumn("weight", F.col("tokens") / F.col("_total"))
+    tokens. A value without a target keeps its own share. The last dimension is met
+    exactly, the others within 0.1 %. Where no mix of the cells meets all targets, as
+    when a source has only one language, the fitting ends as soon as it gets no
+    closer, and a warning tells what is missed by how much."""
+    total = cells.agg(F.sum("tokens").alias("_total"))
+    base = saved(cells.where("tokens > 0").join(F.broadcast(total))
+                 .withColumn("_share", F.col("tokens") / F.col("_total")).drop("_total"), "cells")
+    # A cell's weight is its share times one factor for each of its values, so only the
+    # factors change. Sums are combined before the shuffle: no task holds all cells of a value.
+    factors = {}
     for dim, wanted in targets.items():
-        wanted = wanted.select(F.col(dim).alias("_value"), F.col("share").alias(f"_t_{dim}"))
-        own = F.sum("weight").over(Window.partitionBy(dim))
-        fitted = fitted.join(wanted, F.col(dim).eqNullSafe(F.col("_value")), "left").drop("_value") \
-            .withColumn(f"_t_{dim}", F.coalesce(f"_t_{dim}", own))
-    fitted = saved(fitted, "cells")
-    for _ in range(0, most_sweeps, _SWEEPS_AT_ONCE):
-        for _ in range(_SWEEPS_AT_ONCE):
-            for dim in targets:
-                fitted = fitted.withColumn(
-                    "weight", F.col("weight") * F.col(f"_t_{dim}")
-                    / F.sum("weight").over(Window.partitionBy(dim)))
-        fitted = saved(fitted, "cells")
-        off = [fitted.groupBy(dim).agg(F.abs(F.sum("weight") / F.first(f"_t_{dim}") - 1).alias("off"))
-               .agg(F.max("off").alias("off")) for dim in list(targets)[:-1]]
-        if all((x.first()["off"] or 0) <= _TOLERANCE for x in off):
+        own = base.groupBy(dim).agg(F.sum("_share").alias("_own"))
+        wanted = wanted.select(F.col(dim).alias("_wanted"), "share")
+        factors[dim] = saved(own.join(wanted, F.col(dim).eqNullSafe(F.col("_wanted")), "left").select(
+            F.col(dim).alias(f"_{dim}"), F.coalesce("share", "_own").alias("target"),
+            F.lit(1.0).alias("factor"), F.lit(0.0).alias("off")), "factors")
+
+    def weighted() -> DataFrame:
+        rows = base.withColumn("weight", F.col("_share"))
+        for dim, table in factors.items():
+            rows = rows.join(table.select(f"_{dim}", "factor"), F.col(dim).eqNullSafe(F.col(f"_{dim}"))) \
+                .withColumn("weight", F.col("weight") * F.col("factor")).drop(f"_{dim}", "factor")
+        return rows
+
+    closest = float("inf")
+    while True:
+        for dim in targets:
+            now = weighted().groupBy(dim).agg(F.sum("weight").alias("_now"))
+            factors[dim] = saved(factors[dim].join(now, F.col(dim).eqNullSafe(F.col(f"_{dim}"))).select(
+                f"_{dim}", "target",
+                F.when(F.col("_now") > 0, F.col("factor") * F.col("target") / F.col("_now")).otherwise(0.0)
+                .alias("factor"),
+                F.when(F.col("target") > 0, F.abs(F.col("_now") / F.col("target") - 1)).otherwise(0.0)
+                .alias("off")), "factors")
+        off = {dim: table.agg(F.max("off")).first()[0] or 0.0 for dim, table in factors.items()}
+        missed = max(off, key=off.get)
+        if off[missed] <= _TOLERANCE:
+            break
+        if off[missed] > 0.99 * closest:
+            warnings.warn(f"no mix meets all targets: {missed} is off by up to {off[missed]:.1%}", stacklevel=2)
             break
-    return fitted.select(*cells.columns, "weight")
+        closest = off[missed]
+    return weighted().select(*cells.columns, "weight")
 
 
 def _cell_rates(counted: DataFrame, names: list[str], power: float, keep: float) -> DataFrame:
