@@ -18,7 +18,7 @@ import warnings
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.scratch import saved
+from meridian.llm.scratch import quoted, saved
 
 _TOLERANCE = 0.001
 
@@ -149,7 +149,7 @@ def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     names = [*dims, "topic"]
     rates = _cell_rates(_counted(docs, id_col, text_col, dims, seed), names, power, keep)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), *dims, text_topic(text).alias("topic"),
+    rows = docs.select(F.struct(*quoted(docs.columns)).alias("row"), *dims, text_topic(text).alias("topic"),
                        text.rlike(r"[^ \t-\r]").alias("worded"), _draw(id_col, text_col, seed).alias("draw"))
     return _with_copies(rows, rates, names, F.col("worded")) \
         .select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")

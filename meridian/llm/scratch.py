@@ -19,10 +19,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def quoted(names: list[str]) -> list[str]:
+    """Column names as references, so that a dot in one is not read as a field."""
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose ``id_col`` is not in ``ids``; rows without an id stay.
 
     The ids are broadcast after a count, so that the texts need no shuffle;
     a larger set is joined by a shuffle."""
     small = broadcast_if_bounded(saved(ids.select(id_col).distinct(), "ids"), ID_BROADCAST_ROWS)
-    return docs.join(small, id_col, "left_anti").select(*docs.columns)
+    return docs.join(small, id_col, "left_anti").select(*quoted(docs.columns))
