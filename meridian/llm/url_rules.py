@@ -4,7 +4,8 @@ The trie's branches are host labels from the last to the first (``org``,
 ``example``), so that a rule for a host also fits its subdomains. Each host
 node holds a second trie of path segments; a rule may end inside a segment.
 Where several rules fit, the longest decides, and of two equally long ones the
-blocking one. The rules are an argument of the caller's, sent to every task;
+blocking one. Looking up a URL takes time for its own labels and segments, not for
+the number of rules. The trie is built once from the caller's rules and broadcast;
 only the URL column is read, and nothing is shuffled.
 """
 
@@ -45,10 +46,10 @@ class RuleTrie:
             node = node.setdefault(None, {})  # no label is None: the paths of this host
             for folder in folders:
                 node = node.setdefault(folder, {})
-            ends = node.setdefault(None, {})
-            if ends.get(last, (BLOCK,))[0] == BLOCK and last in ends:
-                continue
-            ends[last] = (verdict, host.lower() + path)
+            # Rules that end in this folder, by length and then by their last characters.
+            ends = node.setdefault(None, {}).setdefault(len(last), {})
+            if last not in ends or verdict == BLOCK:
+                ends[last] = (verdict, host.lower() + path)
 
     def find(self, host: str, path: str) -> tuple[str, str] | None:
         """(verdict, rule) of the longest rule that fits, or None."""
@@ -66,8 +67,8 @@ class RuleTrie:
     def _fitting(node: dict, path: str, found: list[tuple[str, str]]) -> None:
         segments = path.split("/")
         for k, segment in enumerate(segments):
-            for start, rule in node.get(None, {}).items():
-                if segment.startswith(start):
+            for length, ends in node.get(None, {}).items():
+                if length <= len(segment) and (rule := ends.get(segment[:length])):
                     found.append(rule)
             node = node.get(segment)
             if node is None:
@@ -78,11 +79,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], otherwise: s
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """A row per page: id, host, path, rule, verdict. ``rule`` is the deciding
     rule's host and path, NULL where none fits; then ``otherwise`` is the verdict."""
+    trie = pages.sparkSession.sparkContext.broadcast(RuleTrie(rules))
+
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = RuleTrie(rules)
         for batch in batches:
             parts = [split_url(url) for url in batch.column(1).to_pylist()]
-            found = [trie.find(*x) or (otherwise, None) for x in parts]
+            found = [trie.value.find(*x) or (otherwise, None) for x in parts]
             columns = [[x[0] for x in parts], [x[1] for x in parts],
                        [x[1] for x in found], [x[0] for x in found]]
             yield pa.RecordBatch.from_arrays(

@@ -35,6 +35,14 @@ def test_trie_finds_the_longest_rule():
             assert (len(found[1]), found[0]) == (longest[0], longest[2])
 
 
+def test_many_rules_for_one_host_slow_no_lookup():
+    trie = RuleTrie([("block", "ex.org", f"/a{k:06}") for k in range(100_000)])
+    began = time.perf_counter()
+    for k in range(5_000):
+        assert trie.find("www.ex.org", f"/a{k:06}x/y") == ("block", f"ex.org/a{k:06}")
+    assert time.perf_counter() - began < 3
+
+
 def test_urls_without_a_rule_get_the_default(spark):
     pages = spark.createDataFrame([(1, "http://a.org/x"), (2, None)], "page_id int, url string")
     got = judge_urls(pages, [("allow", "org", "/")], otherwise="block").collect()
