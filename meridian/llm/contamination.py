@@ -180,6 +180,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold an item of ``items``."""
-    return without_ids(docs, benchmark_matches(docs, items, id_col, text_col), id_col)
+                      text_col: str = "text", item_text: str = "text", least_words: int = 8) -> DataFrame:
+    """``docs`` without the documents that hold an item of ``items``.
+
+    Items of fewer than ``least_words`` words drop nothing, since ordinary texts
+    hold such phrases by chance; ``benchmark_matches`` reports them all the same."""
+    words = F.regexp_count(F.col(item_text), F.lit(r"[^\x20\x09-\x0D]+"))
+    return without_ids(docs, benchmark_matches(docs, items.where(words >= least_words), id_col, text_col,
+                                               item_text=item_text), id_col)

@@ -21,6 +21,14 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, `meta.url` string")
 
 
+def test_short_items_drop_nothing(spark, docs):
+    words = docs.where("doc_id = 5").first().text.split()
+    items = spark.createDataFrame([(n, " ".join(words[:n])) for n in (2, 7)] + [(0, None)],
+                                  "item_id int, text string")
+    assert drop_contaminated(docs, items).count() == docs.count()
+    assert drop_contaminated(docs, items, least_words=7).count() == docs.count() - 1
+
+
 def test_stages_keep_the_columns_and_drop_what_they_should(spark, docs):
     ids = lambda df: {r.doc_id for r in df.collect()}
     item = docs.where("doc_id = 5").first().text.split()[10:40]
