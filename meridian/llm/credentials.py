@@ -3,15 +3,17 @@ credential that would take many guesses.
 
 How many guesses a value takes is the minimum over all ways to cut it into
 common words, dates, repeats, keyboard walks and stretches that only brute
-force finds, computed by dynamic programming along the value.
+force finds, computed by dynamic programming along the value. Words are ranked by
+frequency; a tokenizer's vocabulary gives tens of thousands of them in that order.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,8 +27,6 @@ access server public private database mysql postgres oracle company office secur
 your here null none true false undefined placeholder redacted hidden""".split()
 KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 
-_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, start=1)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
 _NEXT = {(a, b) for row in KEYBOARD_ROWS for x in (row, row[::-1]) for a, b in zip(x, x[1:], strict=False)}
 _DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])"
                    r"|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
@@ -41,16 +41,50 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?"""
                      r"""|(?:api|access|private|auth|secret|encryption)[_-]?key)["']?[ \t]*[:=][ \t]*"""
                      r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))""", _CASELESS)
+# Paths and URLs, and what separates their parts.
+PLACE = re.compile(r"[a-z][a-z0-9+.-]*://|~?/|\.\.?/|[a-z]:\\", _CASELESS)
+_PLACE_PARTS = re.compile(r"[/\\:?&=#@._-]+")
 _HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 KINDS = ("assign", "access", "hex", "guess")
 
 
-def log10_guesses(value: str) -> float:
-    """The least number of guesses that finds ``value``, as a power of ten."""
+def frequent_words(tokenizer_file: str) -> list[str]:
+    """``COMMON_WORDS`` and the words of a vocabulary that marks their ends, which
+    byte-pair encoding numbers from the most frequent down."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    mark = model["end_of_word_suffix"]
+    whole = (token.removesuffix(mark) for token in sorted(model["vocab"], key=model["vocab"].get)
+             if token.endswith(mark))
+    return COMMON_WORDS + [word for word in whole if len(word) > 3 and word.isalpha()]
+
+
+class Guesser:
+    """Counts guesses, given ``words`` from the most frequent down."""
+
+    def __init__(self, words: Iterable[str] = COMMON_WORDS):
+        self.ranks: dict[str, int] = {}
+        for word in words:
+            self.ranks.setdefault(word, len(self.ranks) + 1)
+        self.longest = max(map(len, self.ranks), default=0)
+
+    def log10_guesses(self, value: str) -> float:
+        """The least number of guesses that finds ``value``, as a power of ten. A path
+        or URL is public but for its parts, so the hardest of them counts."""
+        if PLACE.match(value):
+            return max(map(self._least, _PLACE_PARTS.split(value)))
+        return self._least(value)
+
+    def _least(self, value: str) -> float:
+        return _least_guesses(value, self.ranks, self.longest)
+
+
+def _least_guesses(value: str, ranks: dict[str, int], longest: int) -> float:
     if not value:
         return 0.0
     lower = value.lower()
     plain = lower.translate(_LEET)
+    forms = ((lower, 0.0),) if plain == lower else ((lower, 0.0), (plain, _PIECE))
     pool = sum(n for n, found in ((26, any("a" <= c <= "z" for c in value)),
                                   (26, any("A" <= c <= "Z" for c in value)),
                                   (10, any("0" <= c <= "9" for c in value)),
@@ -75,16 +109,17 @@ def log10_guesses(value: str) -> float:
             options.append(least[walk] + _PIECE + 2 + math.log10(end - walk))
         options += [least[start] + _PIECE + (4.6 if end - start > 4 else 2.1)
                     for start in dates.get(end, ())]
-        for start in range(max(0, end - _LONGEST_WORD), end - 3):
-            for form, extra in ((lower, 0.0), (plain, _PIECE)):
-                if rank := _RANKS.get(form[start:end]):
+        for start in range(max(0, end - longest), end - 3):
+            for form, extra in forms:
+                if rank := ranks.get(form[start:end]):
                     capitals = _PIECE * (value[start:end] != lower[start:end])
                     options.append(least[start] + _PIECE + math.log10(rank) + extra + capitals)
         least[end] = min(options)
     return least[-1]
 
 
-def find_secrets(text: str | None, least_guesses: float = 10.0) -> list[tuple[str, int, int]]:
+def find_secrets(text: str | None, guesser: Guesser,
+                 least_guesses: float = 10.0) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start and then kind.
 
     ``assign``, ``access`` and ``hex`` are keys by their shape. ``guess`` is the
@@ -107,7 +142,7 @@ def find_secrets(text: str | None, least_guesses: float = 10.0) -> list[tuple[st
             while k < len(shaped) and shaped[k][0] < end:
                 reached = max(reached, shaped[k][1])
                 k += 1
-            if reached <= start and log10_guesses(text[start:end]) >= least_guesses:
+            if reached <= start and guesser.log10_guesses(text[start:end]) >= least_guesses:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
@@ -117,15 +152,17 @@ def listed(spans: list[tuple[str, int, int]]) -> str:
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 least_guesses: float = 10.0) -> DataFrame:
+                 words: Iterable[str] = COMMON_WORDS, least_guesses: float = 10.0) -> DataFrame:
     """A row per document: id, n_assign, n_access, n_hex, base_sha256 (of the
     spans found by shape), spans (all, as ``kind:start:end`` joined by commas).
-    NULL and empty texts have none."""
+    NULL and empty texts have none; texts of any length are read whole. ``words``,
+    from the most frequent down, are cheap to guess."""
+    guesser = docs.sparkSession.sparkContext.broadcast(Guesser(words))
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [find_secrets(text.as_py(), least_guesses) for text in batch.column(1)]
+            found = [find_secrets(text.as_py(), guesser.value, least_guesses) for text in batch.column(1)]
             counts = [pa.array([sum(x[0] == kind for x in spans) for spans in found], pa.int64())
                       for kind in KINDS[:3]]
             shaped = [listed([x for x in spans if x[0] != "guess"]) for spans in found]

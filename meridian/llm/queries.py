@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.contamination import benchmark_matches
-from meridian.llm.credentials import scan_secrets
+from meridian.llm.credentials import frequent_words, scan_secrets
 from meridian.llm.licenses import scan_licenses
 from meridian.llm.main_text import extract_main_text
 from meridian.llm.mixing import sampling_rates
@@ -86,7 +86,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in the documents."""
-    return scan_secrets(_table(spark, folder, "documents"))
+    return scan_secrets(_table(spark, folder, "documents"), words=frequent_words(default_tokenizer()))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
