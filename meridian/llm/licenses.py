@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.shingles import LETTER_BYTES, runs
-
+from meridian.llm.words import char_places
 
 
 def _gnu(license: str, version: str) -> list[str]:
@@ -185,11 +185,12 @@ class NoticeFinder:
                     last = low  # another copy may stand before this one
         # Of overlapping notices the one with the most aligned words less missing ones
         # counts: a whole license before a header in it, and the right one of two alike.
-        chosen = []
+        chosen: list[tuple[int, int, str, float]] = []  # by place, so that only neighbours can overlap
         for _, share, name, start, end in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
-            if all(end <= a or b <= start for _, _, a, b in chosen):
-                chosen.append((name, share, start, end))
-        return sorted(chosen, key=lambda x: x[2])
+            k = bisect_left(chosen, (start,))
+            if (k == 0 or chosen[k - 1][1] <= start) and (k == len(chosen) or end <= chosen[k][0]):
+                chosen.insert(k, (start, end, name, share))
+        return [(name, share, start, end) for start, end, name, share in chosen]
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None, id_col: str = "doc_id",
@@ -206,10 +207,10 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
             rows = []
             for i, value in enumerate(batch.column(1)):
                 text = value.as_py()
-                for name, share, start, end in finder.find(text):
-                    before = len(text[:start].decode("utf-8", "replace"))
-                    rows.append((i, name, share, before,
-                                 before + len(text[start:end].decode("utf-8", "replace"))))
+                if notices_here := finder.find(text):
+                    names, shares, *edges = zip(*notices_here, strict=True)
+                    starts, ends = char_places(text, np.array(edges)).tolist()
+                    rows += zip([i] * len(names), names, shares, starts, ends, strict=True)
             at, *columns = zip(*rows, strict=True) if rows else ((),) * 5
             kinds = (pa.string(), pa.float64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.shingles import LETTER_BYTES, MinHasher, mix, runs, shingle_set
+from meridian.llm.words import char_places
 
 _BITS = 18
 _TEMPLATES = 5
@@ -237,9 +238,9 @@ def _spans(probabilities: np.ndarray, starts: np.ndarray, ends: np.ndarray, text
     """Runs of toxic tokens as ``start:end`` in code points, joined by commas."""
     toxic = np.concatenate(([0], probabilities >= 0.5, [0])).astype(np.int8)
     edges = np.diff(toxic)
-    place = lambda at: len(text[:at].decode("utf-8", "replace"))
-    return ",".join(f"{place(starts[a])}:{place(ends[b - 1])}"
-                    for a, b in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1), strict=True))
+    first = char_places(text, starts[np.flatnonzero(edges == 1)])
+    after = char_places(text, ends[np.flatnonzero(edges == -1) - 1])
+    return ",".join(f"{a}:{b}" for a, b in zip(first.tolist(), after.tolist(), strict=True))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",

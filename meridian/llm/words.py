@@ -1,9 +1,11 @@
-"""What was worked out for a word, kept for its next occurrence."""
+"""Helpers for words in texts: a memory of what was worked out for them, and their places."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+
 
 class WordMemory(dict):
     """``memory[word]`` is ``compute(word)``, remembered for frequent words.
@@ -29,3 +31,9 @@ class WordMemory(dict):
             self.clear()
         self[word] = found
         return found
+
+
+def char_places(text: bytes, at: np.ndarray) -> np.ndarray:
+    """Code points of UTF-8 ``text`` before each byte offset, counted in one pass."""
+    begins = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
+    return np.concatenate(([0], np.cumsum(begins)))[np.asarray(at, np.int64)]
