@@ -4,6 +4,7 @@ brute force or held-out data."""
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from datetime import date
 
@@ -187,10 +188,27 @@ def test_recommendations_are_ranked_top_ten(star):
     by_customer: dict[int, list[int]] = {}
     for r in recs:
         by_customer.setdefault(r.customer_key, []).append(r.rank)
-    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10
+    assert all(sorted(v) == list(range(1, 11))
                for v in by_customer.values())
 
 
+def test_best_products_equal_scoring_every_pair(spark):
+    rng = random.Random(8)
+    # Few different values, so that many scores are equal.
+    vectors = lambda n: [(k, [float(rng.randint(-2, 2)) for _ in range(3)]) for k in range(1, n + 1)]
+    customers, products = vectors(60), vectors(45)
+    expected = set()
+    for c, u in customers:
+        ranked = sorted((-sum(x * y for x, y in zip(u, v, strict=True)), p) for p, v in products)[:10]
+        expected |= {(c, p, -score, rank) for rank, (score, p) in enumerate(ranked, start=1)}
+    frames = [spark.createDataFrame(rows, f"{name} int, vector array<double>")
+              for rows, name in ((customers, "customer_key"), (products, "product_key"))]
+    for block_rows in (7, 1000):
+        got = models.best_products(*frames, block_rows=block_rows)
+        assert {(r.customer_key, r.product_key, r.score, r.rank) for r in got.collect()} == expected
+    assert models.best_products(frames[0], frames[1].limit(0)).count() == 0
+
+
 def test_recommendations_find_held_out_products_as_well_as_popularity(star):
     # The customers of the test tables buy by popularity alone, so no ranking can beat it.
     bought = star.fact_sales.where("product_key is not null and customer_key is not null")
