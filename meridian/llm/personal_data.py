@@ -177,26 +177,24 @@ def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                                    f"examples {_EXAMPLES}")
 
 
-def fit_spans(examples: DataFrame, precision: float, most_examples: int) \
-        -> tuple[GBTClassificationModel, dict[str, float]] | None:
-    """The trees and the least score of each kind, from at most about ``most_examples``
-    examples for and as many against; None if either are missing. A fifth of them is
-    held out: of a kind's held-out examples above its least score, which is at least 0.5,
-    ``precision`` are personal data."""
-    counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-    if len(counts) < 2:
+def fit_spans(examples: DataFrame, precision: float) -> tuple[GBTClassificationModel, dict[str, float]] | None:
+    """The trees and the least score of each kind, from all ``examples``; None if those
+    for or those against are missing. A fifth of them is held out: of a kind's held-out
+    examples above its least score, which is at least 0.5, ``precision`` are personal data."""
+    # Most examples look like many others, so equal ones are counted and weighed together.
+    place = F.pmod(F.xxhash64("id", "kind", "features"), F.lit(5))
+    counted = saved(examples.groupBy("kind", "label", "features", (place == 0).alias("held_out"))
+                    .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+                    .withColumn("vector", array_to_vector("features")).drop("features"), "examples")
+    fitted = counted.where("not held_out")
+    weights = [r["weight"] for r in fitted.groupBy("label").agg(F.sum("weight").alias("weight")).collect()]
+    if len(weights) < 2:
         return None
-    place = F.pmod(F.xxhash64("id", "kind", "features"), F.lit(1_000_000))
-    share = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(1.0, most_examples / n))])
-    sample = saved(examples.where(place < 1_000_000 * share[F.col("label")]).select(
-        "kind", "label", array_to_vector("features").alias("vector"), (place % 5 == 0).alias("held_out")), "examples")
-    fitted = sample.where("not held_out")
-    if fitted.select("label").distinct().count() < 2:
-        return None
-    model = GBTClassifier(featuresCol="vector", labelCol="label", maxDepth=4, maxIter=20, stepSize=0.3,
-                          minInstancesPerNode=3, seed=1).fit(fitted)
-    scores = _scored(model, sample.where("held_out")).groupBy("kind", F.floor(F.col("score") * 100).alias("step")) \
-        .agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("step")).collect()
+    model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxDepth=4, maxIter=20,
+                          stepSize=0.3, minWeightFractionPerNode=min(0.49, 3 / sum(weights)), seed=1).fit(fitted)
+    scores = _scored(model, counted.where("held_out")).groupBy("kind", F.floor(F.col("score") * 100).alias("step")) \
+        .agg(F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("n")) \
+        .orderBy(F.desc("step")).collect()
     least = {}
     for kind in STANDARD:
         steps = [row for row in scores if row.kind == kind]
@@ -232,7 +230,7 @@ def listed(spans: list[tuple[str, int, int]]) -> str:
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       precision: float = 0.95, most_examples: int = 30_000) -> DataFrame:
+                       precision: float = 0.95) -> DataFrame:
     """A row per document: id, n_email, n_ip, n_card, n_phone, base_sha256 (of the
     spans in standard form) and spans (all, as ``listed``; offsets in code points).
 
@@ -242,7 +240,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = saved(_scanned(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()), "personal")
     examples = rows.select("row", "id", F.explode("examples").alias("x")).select("row", "id", "x.*") \
         .withColumn("label", (F.col("start") == -1).cast("double"))
-    model = fit_spans(examples, precision, most_examples)
+    model = fit_spans(examples, precision)
     found = rows.select("row", "id", "spans")
     if model is None or not model[1]:
         found = found.withColumn("free", F.array().cast(_SPANS))

@@ -5,8 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from functools import reduce
 
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meridian.llm import personal_data
 
@@ -84,6 +88,18 @@ def test_without_standard_spans_nothing_is_learnt(spark):
     assert personal_data.find_personal_data(docs.where("false")).count() == 0
 
 
+def test_every_example_counts(spark):
+    """60,000 examples of one form against 40,000 equal ones for it: no part of them is left out."""
+    parts = [(0, 40_000, 1.0, 1.0), (40_000, 100_000, 0.0, 1.0), (100_000, 150_000, 1.0, 9.0), (150_000, 151_000, 0.0, 2.0)]
+    examples = reduce(DataFrame.unionByName, (spark.range(a, b).select(
+        "id", F.lit("phone").alias("kind"), F.lit(label).alias("label"), F.array(F.lit(x), F.lit(0.0)).alias("features"))
+        for a, b, label, x in parts))
+    model, least = personal_data.fit_spans(examples, 0.95)
+    assert model.predict(Vectors.dense(9, 0)) == 1 and model.predict(Vectors.dense(1, 0)) == 0
+    share = model.predictProbability(Vectors.dense(1, 0))[1]
+    assert abs(share - 0.4) < 0.02 and least["phone"] > share
+
+
 def test_overlapping_spans_leave_the_longest():
     spans = [("phone", 0, 9), ("card", 5, 20), ("phone", 15, 30), ("ip", 30, 40)]
     assert personal_data.without_overlaps(spans) == [("card", 5, 20), ("ip", 30, 40)]
