@@ -7,14 +7,17 @@ numbers. For them, generous generators propose spans, which may overlap. Boosted
 trees judge each from its format and its surroundings. They learn from the collection
 itself: standard spans, as they are and rewritten in a free form, are examples of
 personal data; ordinary numbers in the same places and the other proposals are
-examples against. Held-out examples set the score that a proposal of each kind needs.
+examples against. All examples fit the trees, and all set the score that a proposal of
+each kind needs, judged by trees that were fitted without them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -52,6 +55,8 @@ _DOMAIN_ENDING = re.compile(r"\b(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it
 _ORDINARY = ("2024-03-17 10", "17.03.2024", "1.250.000", "978-3-16-148410-0", "2019/20 2020/21", "10 000 000",
              "3.141592653", "1998-2004 12")
 _AROUND = 40
+# Parts of the examples that are scored by trees fitted to the other parts.
+_FOLDS = 3
 
 
 def _luhn(digits: str) -> bool:
@@ -178,21 +183,35 @@ def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def fit_spans(examples: DataFrame, precision: float) -> tuple[GBTClassificationModel, dict[str, float]] | None:
-    """The trees and the least score of each kind, from all ``examples``; None if those
-    for or those against are missing. A fifth of them is held out: of a kind's held-out
-    examples above its least score, which is at least 0.5, ``precision`` are personal data."""
+    """The trees and the least score of each kind, both from all ``examples``; None if
+    those for or those against are missing. For the least scores, every example is scored
+    by trees fitted to the other parts of the examples: of a kind's examples above its
+    least score, which is at least 0.5, ``precision`` are personal data."""
     # Most examples look like many others, so equal ones are counted and weighed together.
-    place = F.pmod(F.xxhash64("id", "kind", "features"), F.lit(5))
-    counted = saved(examples.groupBy("kind", "label", "features", (place == 0).alias("held_out"))
+    fold = F.pmod(F.xxhash64("id", "kind", "features"), F.lit(_FOLDS)).alias("fold")
+    counted = saved(examples.groupBy("kind", "label", "features", fold)
                     .agg(F.count(F.lit(1)).cast("double").alias("weight"))
                     .withColumn("vector", array_to_vector("features")).drop("features"), "examples")
-    fitted = counted.where("not held_out")
-    weights = [r["weight"] for r in fitted.groupBy("label").agg(F.sum("weight").alias("weight")).collect()]
-    if len(weights) < 2:
+    parts = counted.groupBy("label", "fold").agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("n")).collect()
+    # Trees look for places to split in as many rows as the square of their bins: in all.
+    bins = max(32, min(40_000, math.isqrt(sum(r["n"] for r in parts)) + 1))
+
+    def fitted(without: int | None) -> GBTClassificationModel | None:
+        used = [r for r in parts if r["fold"] != without]
+        if len({r["label"] for r in used}) < 2:
+            return None
+        return GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxDepth=4, maxIter=20,
+                             stepSize=0.3, maxBins=bins, seed=1,
+                             minWeightFractionPerNode=min(0.49, 3 / sum(r["weight"] for r in used))) \
+            .fit(counted if without is None else counted.where(F.col("fold") != without))
+
+    model = fitted(None)
+    if model is None:
         return None
-    model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxDepth=4, maxIter=20,
-                          stepSize=0.3, minWeightFractionPerNode=min(0.49, 3 / sum(weights)), seed=1).fit(fitted)
-    scores = _scored(model, counted.where("held_out")).groupBy("kind", F.floor(F.col("score") * 100).alias("step")) \
+    judged = [_scored(trees, counted.where(F.col("fold") == k)) for k in range(_FOLDS) if (trees := fitted(k))]
+    if not judged:
+        return model, {}
+    scores = reduce(DataFrame.unionByName, judged).groupBy("kind", F.floor(F.col("score") * 100).alias("step")) \
         .agg(F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("n")) \
         .orderBy(F.desc("step")).collect()
     least = {}

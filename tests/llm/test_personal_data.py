@@ -100,6 +100,16 @@ def test_every_example_counts(spark):
     assert abs(share - 0.4) < 0.02 and least["phone"] > share
 
 
+def test_rare_examples_count_wherever_they_fall(spark):
+    """A form whose few examples lie in one fifth of all, as ids are dealt, is learnt as well."""
+    form = lambda a, b, label, x: spark.range(a, b).select(
+        "id", F.lit("phone").alias("kind"), F.lit(label).alias("label"), F.array(F.lit(x), F.lit(0.0)).alias("features"))
+    rare = form(4000, 6000, 0.0, 9.0).where(F.pmod(F.xxhash64("id", "kind", "features"), F.lit(5)) == 0)
+    model, _ = personal_data.fit_spans(
+        form(0, 2000, 0.0, 1.0).unionByName(form(2000, 4000, 1.0, 5.0)).unionByName(rare), 0.95)
+    assert [model.predict(Vectors.dense(x, 0)) for x in (1, 5, 9)] == [0, 1, 0]
+
+
 def test_overlapping_spans_leave_the_longest():
     spans = [("phone", 0, 9), ("card", 5, 20), ("phone", 15, 30), ("ip", 30, 40)]
     assert personal_data.without_overlaps(spans) == [("card", 5, 20), ("ip", 30, 40)]
