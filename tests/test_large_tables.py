@@ -41,3 +41,17 @@ def fact(spark):
 def test_forecast_reads_the_fact_once(spark, fact):
     products = spark.createDataFrame([(k, "Bikes") for k in range(7)], "product_key long, category string")
     assert "Range (" not in _plan(models.revenue_forecast(fact, products))
+
+
+def test_purchase_features_read_the_fact_once(spark, fact):
+    customers = spark.createDataFrame([(1, "Female", AS_OF, AS_OF)],
+                                      "customer_key long, gender string, birthday date, create_date date")
+    rows = models.first_purchase_features(fact, customers, AS_OF)
+    assert "Range (" not in _plan(rows)
+    days = {}
+    for r in fact.collect():
+        days.setdefault(r.customer_key, set()).add(r.order_date)
+    for r in rows.collect():
+        first, *later = sorted(days[r.customer_key])
+        assert (r.first_date, r.returned, r.label) == (
+            first, bool(later), float(any((d - first).days <= 180 for d in later)))
