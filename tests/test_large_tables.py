@@ -43,6 +43,10 @@ def test_forecast_reads_the_fact_once(spark, fact):
     assert "Range (" not in _plan(models.revenue_forecast(fact, products))
 
 
+def test_segments_read_the_fact_once(fact):
+    assert "Range (" not in _plan(models.segments(fact, AS_OF))
+
+
 def test_purchase_features_read_the_fact_once(spark, fact):
     customers = spark.createDataFrame([(1, "Female", AS_OF, AS_OF)],
                                       "customer_key long, gender string, birthday date, create_date date")
