@@ -28,6 +28,13 @@ def no_broadcast(spark):
     spark.conf.set(name, before)
 
 
+def test_large_key_tables_are_looked_up_without_a_sort(spark, no_broadcast):
+    lines, keys = spark.range(40).select((F.col("id") % 9).alias("k")), spark.range(5).withColumnRenamed("id", "key")
+    found = lookup(lines, keys, "k", "key", fold_text=False, small_right=True, max_rows=2)
+    assert "ShuffledHashJoin" in _plan(found) and "Sort" not in _plan(found).replace("SortAggregate", "")
+    assert found.count() == 40 and found.where("key is null").count() == sum(i % 9 >= 5 for i in range(40))
+
+
 @pytest.fixture()
 def fact(spark):
     """Made-up sales of 60 customers over three years."""
