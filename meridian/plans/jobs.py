@@ -34,7 +34,7 @@ from meridian.sources.schemas import (
     SOURCE_TABLES,
     string_columns,
 )
-from meridian.sources.store import LAYERS, TableStore, Written
+from meridian.sources.store import LAYERS, TableStore, Written, unsorted_folders
 
 STATUS = "load_status"
 REASON = "reject_reason"
@@ -177,7 +177,9 @@ def stage_bronze(run: RunState, sources: dict[str, DataFrame],
         return staged
 
     stats = []
-    for staged in run.write_all(load, SOURCE_TABLES):
+    with unsorted_folders(spark, 2):  # loaded and rejected rows
+        loaded = run.write_all(load, SOURCE_TABLES)
+    for staged in loaded:
         read = staged.metrics["rows_read"]
         stats.append({"table_name": staged.table, "rows_read": read,
                       "rows_loaded": staged.rows, "rows_rejected": read - staged.rows})

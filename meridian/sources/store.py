@@ -60,6 +60,19 @@ def next_number(recorded: DataFrame, id_col: str) -> str:
     return f"n{(last or 0) + 1:012d}-{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def unsorted_folders(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Partitioned writes within keep a file open for each of up to ``folders``
+    folders per task, instead of sorting all rows by folder first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(folders))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 @dataclass
 class Written:
     """A table written by a run: where it lives and how many rows it holds."""

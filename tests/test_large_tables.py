@@ -35,6 +35,18 @@ def test_large_key_tables_are_looked_up_without_a_sort(spark, no_broadcast):
     assert found.count() == 40 and found.where("key is null").count() == sum(i % 9 >= 5 for i in range(40))
 
 
+def test_quarantine_is_written_without_sorting_the_rows(spark, sf0001, scratch, monkeypatch):
+    before, seen = spark.conf.get(WRITERS), []
+    tag = jobs.tag_rejects
+    monkeypatch.setattr(jobs, "tag_rejects", lambda *x: (seen.append(spark.conf.get(WRITERS)), tag(*x))[1])
+    spark.conf.set(WRITERS, "0")
+    try:
+        jobs.load_bronze(spark, sf0001, scratch)
+        assert set(seen) == {"2"} and spark.conf.get(WRITERS) == "0"
+    finally:
+        spark.conf.set(WRITERS, before)
+
+
 @pytest.fixture()
 def fact(spark):
     """Made-up sales of 60 customers over three years."""
