@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from meridian.functions.keys import strip_key_prefix, strip_key_separator
 from meridian.functions.text import fold_key, over_limit_reason
-from meridian.operators.joins import KEY_LOOKUP_ROW_LIMIT, broadcast_if_bounded
+from meridian.operators.joins import KEY_LOOKUP_ROW_LIMIT, broadcast_if_bounded, key_table
 from meridian.operators.keys import assign_surrogate_key
 from meridian.plans.incremental import read_snapshot, snapshot_versions, write_snapshot
 from meridian.plans.jobs import CORRUPT, REJECTS_TABLE, RefreshResult, run_refresh
@@ -162,7 +162,7 @@ def deliver_sales(spark: SparkSession, folder: str, customers: DataFrame, sales:
             F.lit(delivery).alias("first_delivery"))))
     keys = customer_keys(spark, folder).select(F.col("customer_id").alias("_id"), "customer_key")
     write_snapshot(spark, f"{folder}/sales", sales.join(
-        broadcast_if_bounded(keys, KEY_LOOKUP_ROW_LIMIT), F.col("sls_cust_id") == F.col("_id"), "left")
+        key_table(keys, KEY_LOOKUP_ROW_LIMIT), F.col("sls_cust_id") == F.col("_id"), "left")
         .select(*KEYED_SALES_SCHEMA.fieldNames()))
 
 

@@ -35,6 +35,20 @@ def test_large_key_tables_are_looked_up_without_a_sort(spark, no_broadcast):
     assert found.count() == 40 and found.where("key is null").count() == sum(i % 9 >= 5 for i in range(40))
 
 
+def test_deliveries_look_up_many_customer_keys_without_a_sort(spark, no_broadcast, scratch, monkeypatch):
+    monkeypatch.setattr(upkeep, "KEY_LOOKUP_ROW_LIMIT", 1)
+    written = {}
+    write = upkeep.write_snapshot
+    monkeypatch.setattr(upkeep, "write_snapshot", lambda s, path, df: (written.update({path: _plan(df)}), write(s, path, df)))
+    customers = spark.range(4).select(F.col("id").alias("cst_id"))
+    sales = spark.range(6).select(*[
+        (F.col("id") if f.name == "sls_cust_id" else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in upkeep.RAW_SCHEMAS["crm_sales_details"].fields])
+    upkeep.deliver_sales(spark, scratch, customers, sales)
+    assert "ShuffledHashJoin" in written[f"{scratch}/sales"]
+    assert upkeep.keyed_sales(spark, scratch).where("customer_key is not null").count() == 4
+
+
 def test_quarantine_is_written_without_sorting_the_rows(spark, sf0001, scratch, monkeypatch):
     before, seen = spark.conf.get(WRITERS), []
     tag = jobs.tag_rejects
