@@ -33,6 +33,11 @@ def test_keys_equal_global_row_number(spark, rows, parts):
     assert [k for k, _, _ in got] == list(range(1, len(rows) + 1))
 
 
+def test_without_an_order_rows_are_numbered_as_they_are_read(spark):
+    keyed = assign_surrogate_key(spark.range(100, 0, -1, numPartitions=7), [], "k")
+    assert sorted((r.k, r.id) for r in keyed.collect()) == [(k, 101 - k) for k in range(1, 101)]
+
+
 def _ntile(n: int, buckets: int) -> list[int]:
     size, extra = divmod(n, buckets)
     out = []
