@@ -63,8 +63,15 @@ def late_shipments(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF)
     return late(Warehouse.from_root(spark, root, as_of).fact_sales)
 
 
-def basket_sizes(fact: DataFrame) -> DataFrame:
-    per_order = fact.groupBy("order_number").agg(
+# Sales lines grouped by one task, so that its memory doesn't grow with the table.
+LINES_PER_TASK = 500_000
+
+
+def basket_sizes(fact: DataFrame, lines: int) -> DataFrame:
+    """Orders and lines per number of distinct products in an order. The orders are
+    divided among tasks by ``lines``, about how many ``fact`` has."""
+    tasks = -(-lines // LINES_PER_TASK) or 1
+    per_order = fact.repartition(tasks, "order_number").groupBy("order_number").agg(
         F.count_distinct("product_key").cast("int").alias("basket_size"),
         F.count(F.lit(1)).alias("_lines"))
     return per_order.groupBy("basket_size").agg(
@@ -74,7 +81,8 @@ def basket_sizes(fact: DataFrame) -> DataFrame:
 def basket_size_distribution(spark: SparkSession, root: str,
                              as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How many orders contain one, two, three or more distinct products."""
-    return basket_sizes(Warehouse.from_root(spark, root, as_of).fact_sales)
+    warehouse = Warehouse.from_root(spark, root, as_of)
+    return basket_sizes(warehouse.fact_sales, warehouse.raw.sales.count())
 
 
 def product_pairs(fact: DataFrame, min_orders: int = 5) -> DataFrame:

@@ -1,5 +1,5 @@
 """What keeps work in proportion to the rows: no sort for a lookup or for the
-quarantine, and models that read the sales fact once."""
+quarantine, models that read the sales fact once, and tasks of bounded size."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meridian.operators.joins import lookup
-from meridian.plans import jobs, models, upkeep
+from meridian.plans import jobs, models, operations, upkeep
 
 AS_OF = date(2026, 1, 1)
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
@@ -92,3 +92,10 @@ def test_purchase_features_read_the_fact_once(spark, fact):
         first, *later = sorted(days[r.customer_key])
         assert (r.first_date, r.returned, r.label) == (
             first, bool(later), float(any((d - first).days <= 180 for d in later)))
+
+
+def test_orders_are_shared_among_as_many_tasks_as_their_lines_need(fact, monkeypatch):
+    monkeypatch.setattr(operations, "LINES_PER_TASK", 50)
+    sizes = operations.basket_sizes(fact.withColumn("order_number", F.expr("cast(order_number div 4 as string)")), 600)
+    assert "hashpartitioning(order_number" in (plan := _plan(sizes)) and ", 12), REPARTITION_BY_NUM" in plan
+    assert [tuple(r) for r in sizes.collect()] == [(4, 150, 600)]
