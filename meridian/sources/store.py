@@ -177,7 +177,7 @@ class TableStore:
         started = utc_now()
         with self.recorded_failure(run_id, layer, table):
             observed = df.observe(observation, *[c.alias(k) for k, c in measures.items()])
-            writer = observed.write.mode("error")
+            writer = observed.write.mode("error").option("compression", "zstd")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)

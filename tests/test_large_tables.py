@@ -4,12 +4,15 @@ quarantine, models that read the sales fact once, and tasks of bounded size."""
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from meridian.operators.joins import lookup
 from meridian.plans import jobs, models, operations, upkeep
+from meridian.sources.store import TableStore
 
 AS_OF = date(2026, 1, 1)
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
@@ -99,3 +102,9 @@ def test_orders_are_shared_among_as_many_tasks_as_their_lines_need(fact, monkeyp
     sizes = operations.basket_sizes(fact.withColumn("order_number", F.expr("cast(order_number div 4 as string)")), 600)
     assert "hashpartitioning(order_number" in (plan := _plan(sizes)) and ", 12), REPARTITION_BY_NUM" in plan
     assert [tuple(r) for r in sizes.collect()] == [(4, 150, 600)]
+
+
+def test_stored_tables_are_compressed_well(spark, scratch):
+    written = TableStore(spark, scratch).write(spark.range(9), "run", "gold", "numbers")
+    files = [*Path(written.path).glob("*.parquet")]
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
