@@ -6,6 +6,7 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,14 @@ def test_stored_tables_are_compressed_well(spark, scratch):
     written = TableStore(spark, scratch).write(spark.range(9), "run", "gold", "numbers")
     files = [*Path(written.path).glob("*.parquet")]
     assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
+def test_products_that_cannot_be_among_the_best_are_not_scored():
+    numbers = np.random.default_rng(5)
+    customers, products = numbers.normal(size=(40, 4)), numbers.normal(size=(3000, 4)) / np.arange(1, 3001)[:, None]
+    row, product, score, scored = models.highest_products(customers, np.arange(3000), products, 5, cells=4000)
+    every = customers @ products.T
+    for k in range(40):
+        assert product[row == k].tolist() == np.argsort(-every[k])[:5].tolist()
+        assert np.allclose(score[row == k], np.sort(every[k])[:-6:-1])
+    assert scored < every.size / 4
