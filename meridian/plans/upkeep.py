@@ -187,10 +187,18 @@ REPORT_VIEWS = {
         select category, count(*) as lines, cast(coalesce(sum(f.quantity), 0) as bigint) as units,
                {_REVENUE} as revenue
         from gold.fact_sales f left join gold.dim_products p on p.product_key = f.product_key group by category""",
+    # Revenue is summed per customer before the country is looked up, so that few rows are
+    # shuffled. Orders can't be summed so, as one may name several customers; they are counted
+    # apart, which a reader who doesn't ask for them is spared. A struct matches no country to itself.
     "revenue_by_country": f"""
-        select country, count(distinct f.customer_key) as customers, count(distinct order_number) as orders,
-               {_REVENUE} as revenue
-        from gold.fact_sales f left join gold.dim_customers c on c.customer_key = f.customer_key group by country""",
+        with bought as (select customer_key, {_REVENUE} as revenue from gold.fact_sales f group by customer_key),
+             earned as (select country, count(b.customer_key) as customers, cast(sum(revenue) as bigint) as revenue
+                        from bought b left join gold.dim_customers c on c.customer_key = b.customer_key
+                        group by country),
+             placed as (select struct(country) as place, count(distinct order_number) as orders
+                        from gold.fact_sales f left join gold.dim_customers c on c.customer_key = f.customer_key
+                        group by 1)
+        select country, customers, orders, revenue from earned left join placed on place = struct(country)""",
     "revenue_by_month": f"""
         select cast(date_trunc('month', order_date) as date) as order_month, count(distinct order_number) as orders,
                count(*) as lines, {_REVENUE} as revenue

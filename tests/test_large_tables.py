@@ -105,6 +105,19 @@ def test_orders_are_shared_among_as_many_tasks_as_their_lines_need(fact, monkeyp
     assert [tuple(r) for r in sizes.collect()] == [(4, 150, 600)]
 
 
+def test_country_report_looks_up_customers_rather_than_lines(spark, no_broadcast):
+    """Made-up lines: an order of two customers, lines without a customer or with an unknown one."""
+    spark.createDataFrame([("A", 1, 10), ("A", 2, 5), ("B", 1, None), ("B", 1, 4), ("C", None, 7), ("D", 3, 1), ("E", 9, 3)],
+                          "order_number string, customer_key long, sales_amount int").createOrReplaceTempView("fact_sales")
+    spark.createDataFrame([(1, "Chad"), (2, "Chad"), (3, None), (5, "Peru")],
+                          "customer_key long, country string").createOrReplaceTempView("dim_customers")
+    report = spark.sql(upkeep.REPORT_VIEWS["revenue_by_country"].replace("gold.", ""))
+    assert {tuple(r) for r in report.collect()} == {("Chad", 2, 2, 19), (None, 2, 3, 11)}
+    revenue = report.groupBy().sum("revenue")._jdf.queryExecution().optimizedPlan().toString()
+    assert revenue.count("Join") == 1
+    assert "Aggregate [customer_key" in revenue.split("Join")[1]
+
+
 def test_stored_tables_are_compressed_well(spark, scratch):
     written = TableStore(spark, scratch).write(spark.range(9), "run", "gold", "numbers")
     files = [*Path(written.path).glob("*.parquet")]
